@@ -67,9 +67,13 @@ def cosine_similarity_join(vectors: Vectors, min_score: float | None = DEFAULT_C
     maximum.  ``min_score`` keeps pairs at or above it; ``None`` keeps every positive
     pair.  Scores are unrounded.
     """
-    dpairs = document_pairs(vectors, min_score, block_rows)
-    ma = vectors.members.select(F.col("doc").alias("a"), F.col("tmdb_id").alias("id_a"))
-    mb = vectors.members.select(F.col("doc").alias("b"), F.col("tmdb_id").alias("id_b"))
+    return expand_document_pairs(document_pairs(vectors, min_score, block_rows), vectors.members)
+
+
+def expand_document_pairs(dpairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Map document pairs (a, b, score) to title pairs, keeping each pair's maximum."""
+    ma = members.select(F.col("doc").alias("a"), F.col("tmdb_id").alias("id_a"))
+    mb = members.select(F.col("doc").alias("b"), F.col("tmdb_id").alias("id_b"))
     items = dpairs.join(ma, "a").join(mb, "b").where(F.col("id_a") != F.col("id_b"))
     return (items.groupBy(F.least("id_a", "id_b").alias("movie1_id"),
                           F.greatest("id_a", "id_b").alias("movie2_id"))
