@@ -44,7 +44,7 @@ def prepared(spark: SparkSession, data_dir: str, linked_ratings: bool = False) -
     movies = spark.read.parquet(f"{model.path}/_clean_movies")
     features = spark.read.parquet(f"{model.path}/_features")
     keywords = C.clean_keywords(src.keywords, movies)
-    credits = C.clean_credits(src.credits, movies)
+    credits = C.clean_decoded_credits(spark.read.parquet(f"{model.path}/_credits_decoded"), movies)
     ratings = C.clean_ratings(src.ratings, movies, src.links if linked_ratings else None)
     return B.CleanTables(movies, keywords, credits, ratings, features, model.items)
 

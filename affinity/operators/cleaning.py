@@ -237,18 +237,29 @@ def director_counts(credits: DataFrame) -> DataFrame:
     return element_frequencies(credits.select(crew_directors(F.col("crew")).alias("d")), "d")
 
 
+def decode_credits(credits: DataFrame, config: BuildConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every credits row decoded once: tmdb_id, lead actors and all director names."""
+    return credits.select(F.col("id").alias("tmdb_id"),
+                          lead_actor_names(F.col("cast"), config.max_actors).alias("actors"),
+                          crew_directors(F.col("crew")).alias("director"), *ORDER_COLUMNS)
+
+
+def clean_decoded_credits(decoded: DataFrame, movies: DataFrame,
+                          config: BuildConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Director pruning and the title filter over :func:`decode_credits` output."""
+    counts = element_frequencies(decoded, "director")
+    rows = restrict_to_keys(decoded, movies, "tmdb_id")
+    pruned = prune_singletons(rows, "director", counts=counts, keep_first=config.max_directors)
+    return pruned.withColumn("director", repeat_tokens(F.col("director"), config.director_repeat))
+
+
 def clean_credits(credits: DataFrame, movies: DataFrame,
                   config: BuildConfig = DEFAULT_CONFIG) -> DataFrame:
     """tmdb_id, actors, director for known titles; repeated rows stay.
 
     Director singletons are counted over all credits rows before the title filter.
     """
-    counts = director_counts(credits)
-    rows = restrict_to_keys(credits.withColumnRenamed("id", "tmdb_id"), movies, "tmdb_id")
-    rows = rows.select("tmdb_id", lead_actor_names(F.col("cast"), config.max_actors).alias("actors"),
-                       crew_directors(F.col("crew")).alias("director"), *ORDER_COLUMNS)
-    pruned = prune_singletons(rows, "director", counts=counts, keep_first=config.max_directors)
-    return pruned.withColumn("director", repeat_tokens(F.col("director"), config.director_repeat))
+    return clean_decoded_credits(decode_credits(credits, config), movies, config)
 
 
 # ---------------------------------------------------------------- ratings

@@ -160,8 +160,12 @@ def build_model(spark: SparkSession, sources: Sources, root: str,
     _write(movies, f"{path}/_clean_movies")
     movies = spark.read.parquet(f"{path}/_clean_movies")
 
+    # Credit cells are large; decode them once for both the director counts
+    # (over all rows) and the kept rows.
+    _write(C.decode_credits(sources.credits, config), f"{path}/_credits_decoded")
+    decoded = spark.read.parquet(f"{path}/_credits_decoded")
     keywords = C.clean_keywords(sources.keywords, movies)
-    credits = C.clean_credits(sources.credits, movies, config)
+    credits = C.clean_decoded_credits(decoded, movies, config)
     _write(C.merge_features(movies, keywords, credits), f"{path}/_features")
     features = spark.read.parquet(f"{path}/_features")
 

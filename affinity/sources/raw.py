@@ -123,6 +123,23 @@ def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet",
     return conform(raw, table)
 
 
+# Tables whose rows carry long text cells that are parsed row by row.
+TEXT_TABLES = ("movie_catalog", "movie_keywords", "movie_credits")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when it yields fewer partitions than cores.
+
+    Large inputs already arrive in many splits and are left alone; a small file
+    of long text cells (one Parquet row group, or one unsplittable CSV) would
+    otherwise be parsed by a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def table_path(data_dir: str, table: str, fmt: str = "parquet") -> str:
     base = data_dir.rstrip("/")
     if fmt == "csv":
@@ -135,7 +152,8 @@ def read_sources(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> So
     frames = {}
     for table in TABLES:
         renames = CSV_FILES[table][1] if fmt == "csv" else None
-        frames[table] = read_table(spark, table_path(data_dir, table, fmt), table, fmt, renames)
+        df = read_table(spark, table_path(data_dir, table, fmt), table, fmt, renames)
+        frames[table] = spread(df) if table in TEXT_TABLES else df
     return Sources(frames["movie_catalog"], frames["movie_links"], frames["movie_keywords"],
                    frames["movie_credits"], frames["movie_ratings"])
 
