@@ -23,5 +23,10 @@ def clip_scores(score: Column) -> Column:
 
 
 def round_scores(score: Column, places: int = 3) -> Column:
-    """Round half to even on the scaled double (0.5015 -> 0.501 at 3 places)."""
-    return at_precision(score, places)
+    """Round half to even on the scaled double (0.5015 -> 0.501, 0.1875 -> 0.188 at 3 places).
+
+    The score is first taken at comparison precision, so a value that is a half
+    step in exact arithmetic (such as 3/16) rounds the same way whatever the
+    floating-point summation order left in its last bits.
+    """
+    return at_precision(at_precision(score), places)

@@ -260,7 +260,7 @@ def finalize(pairs, items, k, threshold=0.1):
     p = p.groupby("movie1_id", group_keys=False).head(k)
     ids = set(items["tmdb_id"])
     p = p[p["movie1_id"].isin(ids) & p["movie2_id"].isin(ids)].copy()
-    p["similarity_score"] = np.round(p["similarity_score"].to_numpy() * 1000) / 1000
+    p["similarity_score"] = np.round(at9(p["similarity_score"].to_numpy()) * 1000) / 1000
     return p[["movie1_id", "movie2_id", "similarity_score"]].reset_index(drop=True)
 
 

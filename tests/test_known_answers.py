@@ -122,6 +122,7 @@ def test_prune_singletons(spark):
 
 def test_rounding_half_even_on_scaled_double(spark):
     from affinity.functions.scores import round_scores
-    df = spark.createDataFrame([(0.5015,), (0.1235,), (0.0005,)], "s double")
+    df = spark.createDataFrame([(0.5015,), (0.1875,), (0.18749999999999997,), (0.0005,)],
+                               "s double")
     got = [r.r for r in df.select(round_scores(F.col("s")).alias("r")).collect()]
-    assert got == [0.501, round(0.1235 * 1000) / 1000, 0.0]
+    assert got == [0.501, 0.188, 0.188, 0.0]
