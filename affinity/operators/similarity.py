@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from affinity.config import DEFAULT_CONFIG
 from affinity.functions.scores import at_precision, clip_scores
 from affinity.operators.vectorize import Vectors
+from affinity.session import materialize
 
 
 def blocked_self_pairs(postings: DataFrame, group: str, member: str, values: list[str],
@@ -91,8 +92,9 @@ def pearson_similarity_join(ratings: DataFrame, min_periods: int = DEFAULT_CONFI
     Output: movie1_id < movie2_id, co_raters, similarity_score clipped to [-1, 1].
     """
     activity = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
-    postings = ratings.select("user_id", F.col(item_col).alias("item"), "rating") \
-        .join(activity, "user_id")
+    # Both sides of the self-join read the same written postings.
+    postings = materialize(ratings.select("user_id", F.col(item_col).alias("item"), "rating")
+                           .join(activity, "user_id"))
     pairs = blocked_self_pairs(postings, "user_id", "item", ["rating"], F.col("_n"), block_rows)
     x, y = F.col("rating_a"), F.col("rating_b")
     stats = pairs.groupBy("a", "b").agg(

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from affinity.config import DEFAULT_CONFIG, BuildConfig, TextSignal
 from affinity.functions.stopwords import ENGLISH_STOP_WORDS
 from affinity.functions.text import analyze_text, assemble_document, join_tokens, repeat_tokens
+from affinity.session import materialize
 
 # A vocabulary at most this large is broadcast to the term-weight join; a larger
 # one goes through a shuffle join (where AQE splits partitions of hot terms).
@@ -73,10 +74,11 @@ def _floor(min_df: int | float, n: Column) -> Column:
 
 def vectorize(rows: DataFrame, ngram_max: int = 1, min_df: int | float = 1,
               stop_words: Iterable[str] | None = ENGLISH_STOP_WORDS,
-              broadcast_vocabulary: bool | None = None) -> Vectors:
+              broadcast_vocabulary: bool | None = None,
+              materialize_weights: bool = True) -> Vectors:
     """TF-IDF weights of (tmdb_id, document) rows, one vector per distinct document."""
     keyed = rows.withColumn("doc", document_key(F.col("document")))
-    documents = keyed.groupBy("doc").agg(F.first("document").alias("document"),
+    documents = keyed.groupBy("doc").agg(F.min("document").alias("document"),
                                          F.count(F.lit(1)).alias("mult"))
     members = keyed.select("doc", "tmdb_id").distinct()
     n_rows = documents.agg(F.coalesce(F.sum("mult"), F.lit(0)).cast("long").alias("n"))
@@ -94,12 +96,16 @@ def vectorize(rows: DataFrame, ngram_max: int = 1, min_df: int | float = 1,
                           .alias("idf")))
 
     if broadcast_vocabulary is None:
+        vocabulary = materialize(vocabulary)
         broadcast_vocabulary = vocabulary.count() <= MAX_BROADCAST_TERMS
     vocab_side = F.broadcast(vocabulary) if broadcast_vocabulary else vocabulary
     raw = tf.join(vocab_side, "term").select("doc", "term", "n_docs",
                                               (F.col("tf") * F.col("idf")).alias("w"))
     norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("doc")))
     weights = raw.select("doc", "term", "n_docs", (F.col("w") / norm).alias("weight"))
+    if materialize_weights:
+        # The weights feed both sides of the pair join and the same-document scores.
+        weights = materialize(weights)
     return Vectors(documents, vocabulary, weights, members, n_rows)
 
 

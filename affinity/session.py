@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -33,6 +33,17 @@ def work_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used where one intermediate feeds several branches of a plan (both sides of
+    a self-join): each branch then reads the written rows instead of recomputing
+    them, and a lost executor does not recompute the whole chain.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def local_session(app_name: str = "affinity", cores: int | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
     """A local session with the settings the jobs are tuned for."""
