@@ -12,7 +12,7 @@ tasks.  Small groups (``nb = 1``) are not replicated at all.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from affinity.config import DEFAULT_CONFIG
@@ -105,3 +105,82 @@ def pearson_similarity_join(ratings: DataFrame, min_periods: int = DEFAULT_CONFI
             .select(F.col("a").alias("movie1_id"), F.col("b").alias("movie2_id"), "co_raters",
                     clip_scores(score).alias("similarity_score"))
             .where(F.col("similarity_score").isNotNull()))
+
+
+def positions_within(df: DataFrame, group: str, order: list[str], counted: Column,
+                     num_partitions: int | None = None) -> DataFrame:
+    """Add ``_pos``: how many ``counted`` rows of the same group sort at or before each row.
+
+    A distributed running count: rows are range-partitioned on (group, order), so
+    one large group spans many tasks; each task counts locally, and the counts of
+    earlier partitions of the same group are added as an offset.  No task holds a
+    whole group.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Written once, so both the local counts and the offsets see one partitioning.
+    ranged = materialize(df.withColumn("_c", counted.cast("long"))
+                         .repartitionByRange(n, group, *order)
+                         .withColumn("_pid", F.spark_partition_id()))
+    local = Window.partitionBy("_pid", group).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    totals = ranged.groupBy("_pid", group).agg(F.sum("_c").alias("_cnt"))
+    earlier = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_off", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0))) \
+        .drop("_cnt")
+    return (ranged.withColumn("_local", F.sum("_c").over(local))
+            .join(offsets, ["_pid", group])
+            .withColumn("_pos", F.col("_local") + F.col("_off"))
+            .drop("_c", "_pid", "_local", "_off"))
+
+
+def expand_document_pairs_top_k(dpairs: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    """Title pairs of document pairs, keeping only what per-title top-k can use.
+
+    The result holds every title pair that ranks in the k best of its smaller id
+    (score descending, then larger id ascending), each with its maximum score, so
+    ``top_k_neighbors(result, k)`` equals top-k of the full expansion.  Two cuts
+    make it exact and bounded:
+
+    * all members of a partner document share one score with a title x, so only
+      the k smallest members above x can rank for x;
+    * a title reaches at most M documents (M = most documents of one title), so
+      once the partner documents scoring strictly higher hold k * M * M such
+      members, lower-scoring partners cannot rank; ``rank() <= k * M * M`` by
+      score keeps the rest, as a per-partition group limit.
+    """
+    sizes = members.groupBy("doc").agg(F.count(F.lit(1)).alias("_m"))
+    per_title = members.groupBy("tmdb_id").agg(F.count(F.lit(1)).alias("_d"))
+    most_docs = per_title.agg(F.coalesce(F.max("_d"), F.lit(1))).first()[0]
+    limit = int(k) * int(most_docs) * int(most_docs)
+
+    directed = dpairs.select(F.col("a").alias("src"), F.col("b").alias("dst"), "score").unionByName(
+        dpairs.where(F.col("a") != F.col("b"))
+        .select(F.col("b").alias("src"), F.col("a").alias("dst"), "score"))
+    queries = directed.join(members.select(F.col("doc").alias("src"), F.col("tmdb_id").alias("x")),
+                            "src").select("x", "dst", "score")
+    data = members.select(F.col("doc").alias("dst"), F.col("tmdb_id").alias("id"))
+    # Data rows sort before a query row with the same id, so a query's position is
+    # the number of members of dst at or below x.
+    both = (data.select("dst", "id", F.lit(0).alias("_q"), F.lit(None).cast("long").alias("x"),
+                        F.lit(None).cast("double").alias("score"))
+            .unionByName(queries.select("dst", F.col("x").alias("id"), F.lit(1).alias("_q"), "x",
+                                        "score")))
+    placed = positions_within(both, "dst", ["id", "_q"], F.col("_q") == 0)
+    ranked_data = placed.where(F.col("_q") == 0).select(
+        "dst", F.col("id").alias("y"), (F.col("_pos") - 1).alias("_rank"))
+    q = (placed.where(F.col("_q") == 1).select("x", "dst", "score", "_pos")
+         .join(sizes.withColumnRenamed("doc", "dst"), "dst")
+         .withColumn("_cnt", F.least(F.lit(k), F.col("_m") - F.col("_pos")))
+         .where(F.col("_cnt") > 0))
+    by_score = Window.partitionBy("x").orderBy(at_precision(F.col("score")).desc())
+    q = q.withColumn("_r", F.rank().over(by_score)).where(F.col("_r") <= limit)
+    k_lit = F.lit(int(k))
+    wanted = q.select("x", "dst", "score", "_pos", F.explode(F.sequence(
+        F.floor(F.col("_pos") / k_lit), F.floor((F.col("_pos") + k_lit - 1) / k_lit)))
+        .alias("_bucket"))
+    bucketed = ranked_data.withColumn("_bucket", F.floor(F.col("_rank") / k_lit))
+    cand = (wanted.join(bucketed, ["dst", "_bucket"])
+            .where((F.col("_rank") >= F.col("_pos")) & (F.col("_rank") < F.col("_pos") + k_lit)))
+    return (cand.groupBy(F.col("x").alias("movie1_id"), F.col("y").alias("movie2_id"))
+            .agg(F.max("score").alias("similarity_score")))

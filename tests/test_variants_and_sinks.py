@@ -133,3 +133,44 @@ def test_stream_rating_edges_equal_batch(spark, mid_dir):
     got = {tuple(r) for r in jobs.stream_rating_edges(spark, mid_dir).collect()}
     expected = {tuple(r) for r in jobs.rating_edges(spark, mid_dir).collect()}
     assert got == expected
+
+
+def _top(df, k):
+    from affinity.operators.edges import top_k_neighbors
+    return {(r.movie1_id, r.movie2_id, round(r.similarity_score, 12))
+            for r in top_k_neighbors(df, k).collect()}
+
+
+@pytest.mark.parametrize("k", [1, 3, 10])
+def test_top_k_expansion_equals_full_expansion(spark, mid_dir, k):
+    from affinity.operators.similarity import (document_pairs, expand_document_pairs,
+                                               expand_document_pairs_top_k)
+    t = jobs.prepared(spark, mid_dir)
+    v = vectorize_signal(t.features, DEFAULT_CONFIG.signal("genres"))
+    dp = document_pairs(v, 0.1)
+    assert _top(expand_document_pairs_top_k(dp, v.members, k), k) == \
+        _top(expand_document_pairs(dp, v.members), k)
+
+
+def test_top_k_expansion_with_titles_in_several_documents(spark):
+    from affinity.operators.similarity import expand_document_pairs, expand_document_pairs_top_k
+    # Documents 1-3; titles 10-19 share document 1, title 12 and 15 also hold 2 or 3.
+    members = spark.createDataFrame(
+        [(1, t) for t in range(10, 20)] + [(2, 12), (2, 30), (2, 5), (3, 15), (3, 1), (3, 40)],
+        "doc long, tmdb_id long")
+    dpairs = spark.createDataFrame(
+        [(1, 1, 0.5), (2, 2, 1.0), (1, 2, 0.7), (1, 3, 0.9), (3, 3, 0.2), (2, 3, 0.3)],
+        "a long, b long, score double")
+    for k in (1, 2, 4):
+        assert _top(expand_document_pairs_top_k(dpairs, members, k), k) == \
+            _top(expand_document_pairs(dpairs, members), k)
+
+
+def test_text_edges_same_on_both_expansion_paths(spark, mid_dir):
+    from dataclasses import replace
+    t = jobs.prepared(spark, mid_dir)
+    pruned_cfg = replace(DEFAULT_CONFIG, direct_expansion_rows=0)
+    for signal in ("genres", "crew"):
+        direct = {tuple(r) for r in B.text_edges(t.features, t.items, signal).collect()}
+        pruned = {tuple(r) for r in B.text_edges(t.features, t.items, signal, pruned_cfg).collect()}
+        assert direct == pruned
