@@ -14,8 +14,9 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 
     It is the cluster's ``spark.checkpoint.dir``.  Only when that is unset and
-    Spark runs in local mode (tests, a laptop) is a fresh local folder taken
-    and set as the checkpoint folder of this session.
+    Spark runs in local mode (tests, a laptop) is a local folder under the
+    system's temporary folder used and set as the checkpoint folder, the same
+    one for every local session, so a model built once is found again.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get(_CHECKPOINT_KEY, None)
@@ -27,7 +28,8 @@ def work_root(spark: SparkSession) -> str:
         raise RuntimeError(
             "set spark.checkpoint.dir to a shared folder (for example on HDFS or an "
             "object store): intermediate tables and stream state are written there")
-    path = tempfile.mkdtemp(prefix="affinity-work-")
+    path = os.path.join(tempfile.gettempdir(), "affinity-work")
+    os.makedirs(path, exist_ok=True)
     sc.setCheckpointDir(path)
     spark.conf.set(_CHECKPOINT_KEY, path)
     return sc.getCheckpointDir().rstrip("/")

@@ -68,9 +68,19 @@ def _write_updates(out: str):
     return write
 
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def run_ratings_ingest(spark: SparkSession, ratings_path: str, titles: DataFrame, out: str,
                        checkpoint: str, on_batch=None) -> DataFrame:
-    """Process every available rating event, then return the current ratings table."""
+    """Process every available rating event, then return the current ratings table.
+
+    The running sums hold one entry per (user, title); unless the session names a
+    state store, RocksDB keeps them on local disk instead of executor memory.
+    """
+    if not spark.conf.get(STATE_STORE_KEY, None):
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
     state = running_means(rating_stream(spark, ratings_path), titles)
     write = _write_updates(out)
 

@@ -1,4 +1,7 @@
-"""Small inputs with answers worked out from the rules."""
+"""Small inputs with answers worked out from the rules.
+
+All inputs here are made up for the tests.
+"""
 
 from __future__ import annotations
 
