@@ -104,13 +104,15 @@ def vote_priors(items: DataFrame, q: float = DEFAULT_CONFIG.vote_quantile) -> Da
 
 def weighted_rating(items: DataFrame, priors: DataFrame | None = None,
                     q: float = DEFAULT_CONFIG.vote_quantile) -> DataFrame:
-    """Add ``imdb_score`` = (v*R + m*c) / (v + m) when v >= m, else NULL."""
-    priors = priors if priors is not None else vote_priors(items, q)
-    v, r, m, c = F.col("vote_count"), F.col("vote_average"), F.col("m"), F.col("c")
-    # The priors are one row, so broadcasting them is bounded.
-    return (items.crossJoin(F.broadcast(priors))
-            .withColumn("imdb_score", F.when(v >= m, F.try_divide(v * r + m * c, v + m)))
-            .drop("m", "c"))
+    """Add ``imdb_score`` = (v*R + m*c) / (v + m) when v >= m, else NULL.
+
+    The two priors are computed first (one aggregate) and enter as constants.
+    """
+    row = (priors if priors is not None else vote_priors(items, q)).first()
+    m = F.lit(row["m"]).cast("double") if row is not None else F.lit(None).cast("double")
+    c = F.lit(row["c"]).cast("double") if row is not None else F.lit(None).cast("double")
+    v, r = F.col("vote_count"), F.col("vote_average")
+    return items.withColumn("imdb_score", F.when(v >= m, F.try_divide(v * r + m * c, v + m)))
 
 
 # ---------------------------------------------------------------- list helpers

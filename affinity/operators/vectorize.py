@@ -81,15 +81,16 @@ def vectorize(rows: DataFrame, ngram_max: int = 1, min_df: int | float = 1,
     documents = keyed.groupBy("doc").agg(F.min("document").alias("document"),
                                          F.count(F.lit(1)).alias("mult"))
     members = keyed.select("doc", "tmdb_id").distinct()
-    n_rows = documents.agg(F.coalesce(F.sum("mult"), F.lit(0)).cast("long").alias("n"))
+    n_rows = keyed.agg(F.count(F.lit(1)).alias("n"))
 
     terms = documents.select("doc", "mult",
                              F.explode(analyze_text(F.col("document"), ngram_max, stop_words))
                              .alias("term"))
     tf = terms.groupBy("doc", "mult", "term").agg(F.count(F.lit(1)).alias("tf"))
     counts = tf.groupBy("term").agg(F.sum("mult").alias("df"), F.count(F.lit(1)).alias("n_docs"))
-    n = F.col("n").cast("double")
-    vocabulary = (counts.crossJoin(F.broadcast(n_rows))
+    # N, the number of rows, enters the floor and the idf as a constant.
+    n = F.lit(float(n_rows.first()["n"]))
+    vocabulary = (counts
                   .where(F.col("df").cast("double") >= _floor(min_df, n))
                   .select("term", "df", "n_docs",
                           (F.log((F.lit(1.0) + n) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0))
