@@ -64,6 +64,11 @@ def record_names(records: Column) -> Column:
     return F.coalesce(F.filter(names, lambda n: n.isNotNull()), F.array().cast("array<string>"))
 
 
+def extract_names(df: DataFrame, column: str, alias: str | None = None) -> DataFrame:
+    """Replace a literal list-of-dicts column by the list of its records' names."""
+    return df.withColumn(alias or column, literal_names(F.col(column)))
+
+
 def literal_names(cell: Column) -> Column:
     """Names of a Python-literal list-of-dicts cell; a non-list or bad cell gives []."""
     return record_names(decode_literal_list(cell, NAME_RECORD))

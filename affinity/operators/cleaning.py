@@ -212,16 +212,21 @@ def clean_keywords(keywords: DataFrame, movies: DataFrame, stem: bool = True) ->
 
 # ---------------------------------------------------------------- credits
 
-def crew_directors(crew: Column) -> Column:
-    """Names of crew records whose lowercased job contains 'director', white space removed."""
+def names_by_role(crew: Column, role: str = "director") -> Column:
+    """Names of crew records whose lowercased job contains ``role``, white space removed."""
     records = F.coalesce(decode_literal_list(crew, CREW_RECORD),
                          F.array().cast(f"array<{CREW_RECORD.simpleString()}>"))
-    chosen = F.filter(records, lambda r: F.coalesce(F.lower(r["job"]).contains("director"),
+    chosen = F.filter(records, lambda r: F.coalesce(F.lower(r["job"]).contains(role.lower()),
                                                     F.lit(False)))
     names = F.transform(chosen, lambda r: squash_whitespace(r["name"]))
     return F.filter(names, lambda n: n.isNotNull())
 
 
+def crew_directors(crew: Column) -> Column:
+    """Director names: crew records whose job contains 'director' in any case."""
+    return names_by_role(crew, "director")
+
+
 def lead_actor_names(cast: Column, n: int = DEFAULT_CONFIG.max_actors,
                      require_character: bool = True) -> Column:
     """First n cast names (with a present, non-empty character key when required)."""
@@ -296,16 +301,28 @@ def clean_ratings(ratings: DataFrame, movies: DataFrame, links: DataFrame | None
 
 # ---------------------------------------------------------------- features
 
+def attach_required(items: DataFrame, features: DataFrame, on: str = "tmdb_id") -> DataFrame:
+    """Inner equi-join: items without a feature row disappear, repeats multiply."""
+    return items.join(features, on, "inner")
+
+
+def attach_optional(items: DataFrame, features: DataFrame, on: str = "tmdb_id",
+                    list_columns: Sequence[str] = ()) -> DataFrame:
+    """Left equi-join; unmatched list columns become []."""
+    out = items.join(features, on, "left")
+    for c in list_columns:
+        out = out.withColumn(c, F.coalesce(F.col(c), empty_strings()))
+    return out
+
+
 def merge_features(movies: DataFrame, keywords: DataFrame, credits: DataFrame) -> DataFrame:
     """Titles inner-joined to keywords, then left-joined to credits ([] when none)."""
     m = movies.select("tmdb_id", "title", "imdb_score", "genres", "overview")
     k = keywords.select("tmdb_id", "keywords")
     c = credits.select("tmdb_id", "actors", "director")
-    return (m.join(k, "tmdb_id", "inner").join(c, "tmdb_id", "left")
-            .withColumn("actors", F.coalesce("actors", empty_strings()))
-            .withColumn("director", F.coalesce("director", empty_strings()))
-            .select("tmdb_id", "title", "imdb_score", "genres", "overview", "keywords",
-                    "actors", "director"))
+    merged = attach_optional(attach_required(m, k), c, list_columns=("actors", "director"))
+    return merged.select("tmdb_id", "title", "imdb_score", "genres", "overview", "keywords",
+                         "actors", "director")
 
 
 def stem_names(df: DataFrame, column: str) -> DataFrame:
