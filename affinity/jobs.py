@@ -482,6 +482,7 @@ def export_cleaned_csv(spark: SparkSession, data_dir: str, target: str | None =
     """Write the item table and edge tables as CSV; row counts read back from the files."""
     model = B.ensure_model(spark, data_dir)
     target = target or f"{B.model_root(spark, data_dir)}/export"
+    # Each export is a new version of the target folder; its files are read back.
     tables = {ITEM_TABLE: model.items, **{EDGE_TABLES[s]: e for s, e in model.edges.items()}}
     paths = E.export_csv(tables, target)
     out = None

@@ -4,16 +4,16 @@ Every step is a lazy DataFrame; the build writes the shared intermediates
 (cleaned titles, the feature table) and the five outputs as Parquet tables in
 a new run folder, so lineage is cut at each shared table and a lost executor
 only recomputes from the last written table.  The run becomes current only
-after all five outputs are written, by rewriting the model's pointer table:
-readers never see a mix of two runs, and a run stopped half way is never
-pointed to, so a rerun simply writes a fresh run folder.
+after all five outputs are written, when its commit marker is added: readers
+take the newest committed run, so they never see a mix of two runs, a run
+stopped half way is never read, and a rerun simply writes a fresh run folder.
+Nothing earlier is deleted.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
-import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -28,6 +28,7 @@ from affinity.operators.similarity import (cosine_similarity_join, document_pair
                                            pearson_similarity_join)
 from affinity.operators.vectorize import vectorize_signal
 from affinity.session import materialize, work_root
+from affinity.sources import versions
 from affinity.sources.raw import Sources, read_sources
 
 
@@ -147,23 +148,14 @@ class Model:
 def _write(df: DataFrame, path: str, sort_cols: list[str] | None = None) -> None:
     if sort_cols:
         df = df.sortWithinPartitions(*sort_cols)
-    df.write.mode("overwrite").parquet(path)
-
-
-def _current_run(spark: SparkSession, root: str) -> str | None:
-    try:
-        rows = spark.read.json(f"{root}/_current").select("run").collect()
-    except AnalysisException:
-        return None
-    return rows[0]["run"] if rows else None
+    df.write.mode("errorifexists").parquet(path)
 
 
 def load_model(spark: SparkSession, root: str) -> Model | None:
-    """The current run of a model folder, or None when there is none."""
-    run = _current_run(spark, root)
-    if run is None:
+    """The newest committed run of a model folder, or None when there is none."""
+    path = versions.latest(spark, root, "model")
+    if path is None:
         return None
-    path = f"{root}/{run}"
     try:
         items = spark.read.parquet(f"{path}/{ITEM_TABLE}")
         edges = {s: spark.read.parquet(f"{path}/{t}") for s, t in EDGE_TABLES.items()}
@@ -175,8 +167,8 @@ def load_model(spark: SparkSession, root: str) -> Model | None:
 def build_model(spark: SparkSession, sources: Sources, root: str,
                 config: BuildConfig = DEFAULT_CONFIG, linked_ratings: bool = False) -> Model:
     """Run the whole build into a new run folder of ``root`` and make it current."""
-    run = f"run-{uuid.uuid4().hex[:12]}"
-    path = f"{root}/{run}"
+    version = versions.new_version()
+    path = f"{root}/run-{version}"
 
     movies = C.clean_movies(sources.catalog, sources.links)
     _write(movies, f"{path}/_clean_movies")
@@ -201,8 +193,7 @@ def build_model(spark: SparkSession, sources: Sources, root: str,
     _write(rating_edges(ratings, items, config), f"{path}/{EDGE_TABLES['ratings']}",
            ["movie1_id", "movie2_id"])
 
-    spark.createDataFrame([(run,)], "run string").coalesce(1).write.mode("overwrite") \
-        .json(f"{root}/_current")
+    versions.commit(spark, root, "model", version, path)
     model = load_model(spark, root)
     assert model is not None
     return model

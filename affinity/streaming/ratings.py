@@ -4,10 +4,11 @@ Rating events are read as a stream with a declared schema.  A stateful
 aggregation keeps, per (user_id, tmdb_id), the sum and count of non-NULL
 ratings of cleaned titles (the titles are a fixed table, joined stream-static);
 there is no watermark, so late rows and rows without a time count fully.  Each
-micro-batch's updated keys are written to ``<out>/updates/batch=<id>``,
-overwriting that batch's folder on a replay, so with the checkpoint a restart
-neither loses nor double-counts rows.  The current table is, per key, the row
-of the latest batch that updated it.
+micro-batch's updated keys are written to a fresh folder under
+``<out>/updates`` and committed with the batch id; a replayed batch writes equal
+rows again and readers take one copy per batch id, so with the checkpoint a
+restart neither loses nor double-counts rows.  The current table is, per key,
+the row of the latest batch that updated it.
 
 The edge job recomputes the final rating edges from the current table after
 each micro-batch and publishes them as a new version of ``ratings_sims``.
@@ -15,12 +16,12 @@ each micro-batch and publishes them as a new version of ``ratings_sims``.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affinity.config import DEFAULT_CONFIG, BuildConfig
 from affinity.plans import build as B
+from affinity.sources import versions
 from affinity.sources.raw import SCHEMAS
 
 
@@ -51,11 +52,13 @@ def running_means(events: DataFrame, titles: DataFrame) -> DataFrame:
 
 
 def current_ratings(spark: SparkSession, out: str) -> DataFrame:
-    """The current (user_id, tmdb_id, rating) table from the per-batch updates."""
-    try:
-        updates = spark.read.parquet(f"{out}/updates")
-    except AnalysisException:  # no batch has been written yet
+    """The current (user_id, tmdb_id, rating) table from the committed batch updates."""
+    marks = versions.committed(spark, out, "updates")
+    if marks is None:  # no batch has been committed yet
         return spark.createDataFrame([], "user_id bigint, tmdb_id bigint, rating double")
+    # A replayed batch may be committed twice with equal rows; read one copy each.
+    paths = [r["path"] for r in marks.groupBy("key").agg(F.min("path").alias("path")).collect()]
+    updates = spark.read.parquet(*paths)
     latest = updates.groupBy("user_id", "tmdb_id").agg(
         F.max_by(F.struct("rating_sum", "rating_count"), F.col("batch")).alias("s"))
     return latest.select("user_id", "tmdb_id",
@@ -64,7 +67,11 @@ def current_ratings(spark: SparkSession, out: str) -> DataFrame:
 
 def _write_updates(out: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/updates/batch={batch_id}")
+        version = f"{batch_id:012d}-{versions.new_version()}"
+        path = f"{out}/updates/{version}"
+        batch.withColumn("batch", F.lit(batch_id).cast("long")) \
+            .write.mode("errorifexists").parquet(path)
+        versions.commit(batch.sparkSession, out, "updates", version, path, key=batch_id)
     return write
 
 
@@ -102,9 +109,10 @@ def run_rating_edges(spark: SparkSession, ratings_path: str, titles: DataFrame,
 
     def publish(batch_id: int) -> None:
         edges = B.rating_edges(current_ratings(spark, out), items, config)
-        edges.write.mode("overwrite").parquet(f"{out}/ratings_sims/version={batch_id}")
-        spark.createDataFrame([(batch_id,)], "version long").coalesce(1).write \
-            .mode("overwrite").json(f"{out}/ratings_sims_current")
+        version = versions.new_version()
+        path = f"{out}/ratings_sims/{version}"
+        edges.write.mode("errorifexists").parquet(path)
+        versions.commit(spark, out, "ratings_sims", version, path, key=batch_id)
 
     run_ratings_ingest(spark, ratings_path, titles, out, checkpoint, on_batch=publish)
     return current_edges(spark, out)
@@ -112,5 +120,4 @@ def run_rating_edges(spark: SparkSession, ratings_path: str, titles: DataFrame,
 
 def current_edges(spark: SparkSession, out: str) -> DataFrame:
     """The latest published version of the streamed rating edges."""
-    version = spark.read.json(f"{out}/ratings_sims_current").first()["version"]
-    return spark.read.parquet(f"{out}/ratings_sims/version={version}")
+    return spark.read.parquet(versions.latest(spark, out, "ratings_sims"))

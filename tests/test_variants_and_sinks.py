@@ -174,3 +174,19 @@ def test_text_edges_same_on_both_expansion_paths(spark, mid_dir):
         direct = {tuple(r) for r in B.text_edges(t.features, t.items, signal).collect()}
         pruned = {tuple(r) for r in B.text_edges(t.features, t.items, signal, pruned_cfg).collect()}
         assert direct == pruned
+
+
+def test_rebuild_replaces_the_model_as_a_whole(spark):
+    from affinity.sources.raw import read_sources
+    d = data_dir("sf0.001")
+    root = tempfile.mkdtemp(prefix="affinity-model-")
+    first = B.build_model(spark, read_sources(spark, d), root)
+    # A run stopped before its commit: tables written, never made current.
+    first.items.limit(1).write.parquet(f"{root}/run-9999999999999-stopped/{ITEM_TABLE}")
+    second = B.build_model(spark, read_sources(spark, d), root)
+    current = B.load_model(spark, root)
+    assert current.path == second.path != first.path
+    for s in EDGE_TABLES:
+        a = {tuple(r) for r in first.edges[s].collect()}
+        assert a == {tuple(r) for r in current.edges[s].collect()}
+    assert current.items.count() == first.items.count()
