@@ -9,6 +9,7 @@ task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -96,10 +97,41 @@ def dedupe_first(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ORDE
                     *[F.col(f"_first.{c}").alias(c) for c in payload]))
 
 
+def exact_quantile(df: DataFrame, column: str, q: float) -> float | None:
+    """The q-quantile of a numeric column, exact, with linear interpolation between
+    the order statistics at positions floor(q*(n-1)) and the next (counted from 0).
+
+    Distributed: rows are counted per distinct value, a running count over the
+    values (range-partitioned, see :func:`positions_within`) gives each value its
+    rank interval, and only the two needed order statistics reach the driver.
+    """
+    from affinity.operators.similarity import positions_within
+    c = F.col(column)
+    values = (df.where(c.isNotNull() & ~F.isnan(c)).groupBy(column)
+              .agg(F.count(F.lit(1)).alias("_w")).withColumn("_g", F.lit(0)))
+    n = values.agg(F.sum("_w")).first()[0]
+    if not n:
+        return None
+    position = q * (n - 1)
+    lo = int(math.floor(position))
+    t = position - lo
+    placed = positions_within(values, "_g", [column], F.col("_w"))
+    hi = min(lo + 1, n - 1)
+    found = {r["_i"]: float(r[column]) for r in placed.select(
+        column, F.explode(F.array(F.lit(lo), F.lit(hi))).alias("_i"), "_pos", "_w")
+        .where((F.col("_pos") - F.col("_w") <= F.col("_i")) & (F.col("_i") < F.col("_pos")))
+        .select("_i", column).collect()}
+    a, b = found[lo], found[hi]
+    # Linear interpolation written as numerical libraries do it: from the nearer end.
+    return b - (b - a) * (1 - t) if t >= 0.5 else a + (b - a) * t
+
+
 def vote_priors(items: DataFrame, q: float = DEFAULT_CONFIG.vote_quantile) -> DataFrame:
     """One row: m, the q-quantile of vote_count (linear interpolation), and c, the mean vote."""
-    return items.agg(F.percentile(F.col("vote_count"), F.lit(q)).alias("m"),
-                     F.avg("vote_average").alias("c"))
+    m = exact_quantile(items, "vote_count", q)
+    c = items.where(F.col("vote_average").isNotNull() & ~F.isnan("vote_average")) \
+        .agg(F.avg("vote_average")).first()[0]
+    return items.sparkSession.createDataFrame([(m, c)], "m double, c double")
 
 
 def weighted_rating(items: DataFrame, priors: DataFrame | None = None,

@@ -129,3 +129,17 @@ def test_rounding_half_even_on_scaled_double(spark):
                                "s double")
     got = [r.r for r in df.select(round_scores(F.col("s")).alias("r")).collect()]
     assert got == [0.501, 0.188, 0.188, 0.0]
+
+
+@pytest.mark.parametrize("values", [
+    [5.0], [1.0, 2.0], [3.0, 3.0, 3.0, 1.0], [10.0, 20.0, 30.0, 40.0, 100.0],
+    [float(x % 17) for x in range(1000)] + [float("nan"), None],
+    [0.1 * x for x in range(37)],
+])
+@pytest.mark.parametrize("q", [0.0, 0.5, 0.9, 0.95, 1.0])
+def test_exact_quantile_matches_numpy(spark, values, q):
+    import numpy as np
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = C.exact_quantile(df, "x", q)
+    clean = [v for v in values if v is not None and v == v]
+    assert got == pytest.approx(float(np.quantile(clean, q)), rel=0, abs=1e-12)
