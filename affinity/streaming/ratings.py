@@ -8,7 +8,9 @@ micro-batch's updated keys are written to a fresh folder under
 ``<out>/updates`` and committed with the batch id; a replayed batch writes equal
 rows again and readers take one copy per batch id, so with the checkpoint a
 restart neither loses nor double-counts rows.  The current table is, per key,
-the row of the latest batch that updated it.
+the row of the latest batch that updated it; every few batches that table is
+written as a committed snapshot, and readers combine the newest snapshot with
+the batches after it.
 
 The edge job recomputes the final rating edges from the current table after
 each micro-batch and publishes them as a new version of ``ratings_sims``.
@@ -51,27 +53,58 @@ def running_means(events: DataFrame, titles: DataFrame) -> DataFrame:
         F.sum("rating").alias("rating_sum"), F.count("rating").alias("rating_count"))
 
 
-def current_ratings(spark: SparkSession, out: str) -> DataFrame:
-    """The current (user_id, tmdb_id, rating) table from the committed batch updates."""
+# A snapshot of the current table is written after this many new batches, so
+# readers combine one snapshot with a bounded number of batch updates.
+COMPACT_EVERY = 16
+_STATE_SCHEMA = "user_id bigint, tmdb_id bigint, rating_sum double, rating_count bigint, batch long"
+
+
+def current_state(spark: SparkSession, out: str) -> DataFrame:
+    """Per (user_id, tmdb_id) the latest running sum and count, with its batch id."""
+    snap = versions.committed(spark, out, "snapshot")
+    parts, after = [], -1
+    if snap is not None:
+        row = snap.agg(F.max_by(F.struct("path", "key"), "version").alias("s")).first()["s"]
+        parts.append(spark.read.parquet(row["path"]))
+        after = row["key"]
     marks = versions.committed(spark, out, "updates")
-    if marks is None:  # no batch has been committed yet
-        return spark.createDataFrame([], "user_id bigint, tmdb_id bigint, rating double")
-    # A replayed batch may be committed twice with equal rows; read one copy each.
-    paths = [r["path"] for r in marks.groupBy("key").agg(F.min("path").alias("path")).collect()]
-    updates = spark.read.parquet(*paths)
-    latest = updates.groupBy("user_id", "tmdb_id").agg(
-        F.max_by(F.struct("rating_sum", "rating_count"), F.col("batch")).alias("s"))
-    return latest.select("user_id", "tmdb_id",
-                         (F.col("s.rating_sum") / F.col("s.rating_count")).alias("rating"))
-
-
-def _write_updates(out: str):
+    if marks is not None:
+        # A replayed batch may be committed twice with equal rows; read one copy each.
+        paths = [r["path"] for r in marks.where(F.col("key") > after).groupBy("key")
+                 .agg(F.min("path").alias("path")).collect()]
+        if paths:
+            parts.append(spark.read.parquet(*paths))
+    if not parts:
+        return spark.createDataFrame([], _STATE_SCHEMA)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    latest = rows.groupBy("user_id", "tmdb_id").agg(
+        F.max_by(F.struct("rating_sum", "rating_count", "batch"), F.col("batch")).alias("s"))
+    return latest.select("user_id", "tmdb_id", "s.rating_sum", "s.rating_count", "s.batch")
+
+
+def current_ratings(spark: SparkSession, out: str) -> DataFrame:
+    """The current (user_id, tmdb_id, rating) table."""
+    return current_state(spark, out).select(
+        "user_id", "tmdb_id", (F.col("rating_sum") / F.col("rating_count")).alias("rating"))
+
+
+def compact(spark: SparkSession, out: str, batch_id: int) -> None:
+    """Write the current table as a snapshot covering batches up to ``batch_id``."""
+    version = f"{batch_id:012d}-{versions.new_version()}"
+    path = f"{out}/snapshots/{version}"
+    current_state(spark, out).write.mode("errorifexists").parquet(path)
+    versions.commit(spark, out, "snapshot", version, path, key=batch_id)
+
+
+def _write_updates(out: str, compact_every: int = COMPACT_EVERY):
     def write(batch: DataFrame, batch_id: int) -> None:
         version = f"{batch_id:012d}-{versions.new_version()}"
         path = f"{out}/updates/{version}"
         batch.withColumn("batch", F.lit(batch_id).cast("long")) \
             .write.mode("errorifexists").parquet(path)
         versions.commit(batch.sparkSession, out, "updates", version, path, key=batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact(batch.sparkSession, out, batch_id)
     return write
 
 
@@ -80,7 +113,8 @@ ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBSta
 
 
 def run_ratings_ingest(spark: SparkSession, ratings_path: str, titles: DataFrame, out: str,
-                       checkpoint: str, on_batch=None) -> DataFrame:
+                       checkpoint: str, on_batch=None, compact_every: int = COMPACT_EVERY,
+                       files_per_trigger: int = 1) -> DataFrame:
     """Process every available rating event, then return the current ratings table.
 
     The running sums hold one entry per (user, title); unless the session names a
@@ -88,8 +122,8 @@ def run_ratings_ingest(spark: SparkSession, ratings_path: str, titles: DataFrame
     """
     if not spark.conf.get(STATE_STORE_KEY, None):
         spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
-    state = running_means(rating_stream(spark, ratings_path), titles)
-    write = _write_updates(out)
+    state = running_means(rating_stream(spark, ratings_path, files_per_trigger), titles)
+    write = _write_updates(out, compact_every)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write(batch, batch_id)

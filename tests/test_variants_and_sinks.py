@@ -190,3 +190,29 @@ def test_rebuild_replaces_the_model_as_a_whole(spark):
         a = {tuple(r) for r in first.edges[s].collect()}
         assert a == {tuple(r) for r in current.edges[s].collect()}
     assert current.items.count() == first.items.count()
+
+
+def test_stream_resumes_over_new_files_with_snapshots(spark, mid_dir):
+    import os
+    t = jobs.prepared(spark, mid_dir)
+    work = tempfile.mkdtemp(prefix="affinity-stream-")
+    source = f"{work}/ratings"
+    os.makedirs(source)
+    events = spark.read.parquet(f"{mid_dir}/movie_ratings.parquet")
+    parts = events.randomSplit([1.0, 1.0, 1.0], seed=7)
+    # The test's own arrival batches: the table split into three files, added in turn.
+    for i, part in enumerate(parts[:2]):
+        part.coalesce(1).write.parquet(f"{work}/stage{i}")
+        src = [f for f in os.listdir(f"{work}/stage{i}") if f.endswith(".parquet")][0]
+        os.replace(f"{work}/stage{i}/{src}", f"{source}/part-{i}.parquet")
+    out, ckpt = f"{work}/out", f"{work}/ckpt"
+    S.run_ratings_ingest(spark, source, t.movies, out, ckpt, compact_every=1)
+    parts[2].coalesce(1).write.parquet(f"{work}/stage2")
+    src = [f for f in os.listdir(f"{work}/stage2") if f.endswith(".parquet")][0]
+    os.replace(f"{work}/stage2/{src}", f"{source}/part-2.parquet")
+    got = S.run_ratings_ingest(spark, source, t.movies, out, ckpt, compact_every=2)
+    expected = t.ratings
+    assert got.count() == expected.count()
+    assert got.join(expected.withColumnRenamed("rating", "b"), ["user_id", "tmdb_id"]) \
+        .where(F.abs(F.col("rating") - F.col("b")) > 1e-9).count() == 0
+    assert S.current_state(spark, out).agg(F.max("batch")).first()[0] == 2
