@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs whose result plain SQL can state.
+"""Equivalent SQL (DuckDB dialect) for the jobs whose result plain SQL can state.
 
 Each constant computes the same rows as the job of the same name in
 :mod:`affinity.jobs`, over the raw tables registered as views under their names

@@ -1,4 +1,4 @@
-"""Each job that has reference SQL returns the same rows as that SQL in DuckDB."""
+"""Each job that has equivalent SQL returns the same rows as that SQL in DuckDB."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from affinity import jobs, jobs_sql
 from conftest import data_dir
 
 TABLES = ("movie_catalog", "movie_links", "movie_keywords", "movie_credits", "movie_ratings")
-REFERENCES = sorted(n[:-4].lower() for n in dir(jobs_sql) if n.endswith("_SQL"))
+SQL_JOBS = sorted(n[:-4].lower() for n in dir(jobs_sql) if n.endswith("_SQL"))
 
 
 def _norm(value):
@@ -36,7 +36,7 @@ def folder(request):
     con.close()
 
 
-@pytest.mark.parametrize("name", REFERENCES)
+@pytest.mark.parametrize("name", SQL_JOBS)
 def test_job_matches_sql(spark, folder, name):
     d, con = folder
     sql = getattr(jobs_sql, f"{name.upper()}_SQL")

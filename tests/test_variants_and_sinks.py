@@ -154,7 +154,7 @@ def test_top_k_expansion_equals_full_expansion(spark, mid_dir, k):
 
 def test_top_k_expansion_with_titles_in_several_documents(spark):
     from affinity.operators.similarity import expand_document_pairs, expand_document_pairs_top_k
-    # Documents 1-3; titles 10-19 share document 1, title 12 and 15 also hold 2 or 3.
+    # Made-up documents 1-3: titles 10-19 share document 1; 12 and 15 also hold 2 or 3.
     members = spark.createDataFrame(
         [(1, t) for t in range(10, 20)] + [(2, 12), (2, 30), (2, 5), (3, 15), (3, 1), (3, 40)],
         "doc long, tmdb_id long")
