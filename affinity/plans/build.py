@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -145,6 +147,19 @@ class Model:
     path: str
 
 
+def run_concurrently(tasks: dict[str, Callable[[], None]]) -> None:
+    """Run independent Spark jobs from threads so their stages share the cluster.
+
+    Small stages (few partitions) leave cores idle; concurrent jobs fill them.
+    The first failure is raised after all tasks finish.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+    errors = [f.exception() for f in futures.values() if f.exception() is not None]
+    if errors:
+        raise errors[0]
+
+
 def _write(df: DataFrame, path: str, sort_cols: list[str] | None = None) -> None:
     if sort_cols:
         df = df.sortWithinPartitions(*sort_cols)
@@ -170,13 +185,15 @@ def build_model(spark: SparkSession, sources: Sources, root: str,
     version = versions.new_version()
     path = f"{root}/run-{version}"
 
-    movies = C.clean_movies(sources.catalog, sources.links)
-    _write(movies, f"{path}/_clean_movies")
+    # Cleaned titles and decoded credits are independent; credit cells are large,
+    # so they are decoded once for both the director counts and the kept rows.
+    run_concurrently({
+        "movies": lambda: _write(C.clean_movies(sources.catalog, sources.links),
+                                 f"{path}/_clean_movies"),
+        "credits": lambda: _write(C.decode_credits(sources.credits, config),
+                                  f"{path}/_credits_decoded"),
+    })
     movies = spark.read.parquet(f"{path}/_clean_movies")
-
-    # Credit cells are large; decode them once for both the director counts
-    # (over all rows) and the kept rows.
-    _write(C.decode_credits(sources.credits, config), f"{path}/_credits_decoded")
     decoded = spark.read.parquet(f"{path}/_credits_decoded")
     keywords = C.clean_keywords(sources.keywords, movies)
     credits = C.clean_decoded_credits(decoded, movies, config)
@@ -186,12 +203,16 @@ def build_model(spark: SparkSession, sources: Sources, root: str,
     _write(C.item_rows(movies, features.select("tmdb_id")), f"{path}/{ITEM_TABLE}", ["tmdb_id"])
     items = spark.read.parquet(f"{path}/{ITEM_TABLE}")
 
-    for signal in ("genres", "crew", "content"):
-        _write(text_edges(features, items, signal, config), f"{path}/{EDGE_TABLES[signal]}",
-               ["movie1_id", "movie2_id"])
-    ratings = C.clean_ratings(sources.ratings, movies, sources.links if linked_ratings else None)
-    _write(rating_edges(ratings, items, config), f"{path}/{EDGE_TABLES['ratings']}",
-           ["movie1_id", "movie2_id"])
+    def signal_task(signal: str) -> Callable[[], None]:
+        if signal == "ratings":
+            ratings = C.clean_ratings(sources.ratings, movies,
+                                      sources.links if linked_ratings else None)
+            return lambda: _write(rating_edges(ratings, items, config),
+                                  f"{path}/{EDGE_TABLES[signal]}", ["movie1_id", "movie2_id"])
+        return lambda: _write(text_edges(features, items, signal, config),
+                              f"{path}/{EDGE_TABLES[signal]}", ["movie1_id", "movie2_id"])
+
+    run_concurrently({s: signal_task(s) for s in ("content", "genres", "crew", "ratings")})
 
     versions.commit(spark, root, "model", version, path)
     model = load_model(spark, root)
