@@ -9,6 +9,9 @@ audits of the stored edges) build it once per input folder and reuse it; see
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -385,6 +388,17 @@ def rating_id_space_check(spark: SparkSession, data_dir: str) -> DataFrame:
 TEXT_SIGNALS = ("genres", "crew", "content")
 
 
+def _per_signal(build) -> DataFrame:
+    """Union of ``build(signal)`` over the text signals, prepared concurrently.
+
+    Preparing a signal runs Spark jobs of its own (checkpoints of its vectors),
+    so the three are prepared from threads and their small stages overlap.
+    """
+    with ThreadPoolExecutor(max_workers=len(TEXT_SIGNALS)) as pool:
+        frames = list(pool.map(build, TEXT_SIGNALS))
+    return reduce(DataFrame.unionByName, frames)
+
+
 def signal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genres, crew and content document of every feature row."""
     f = prepared(spark, data_dir).features
@@ -414,34 +428,33 @@ def _vectors(spark: SparkSession, data_dir: str, signal: str) -> V.Vectors:
 
 def signal_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept terms of each text signal with document frequency and idf."""
-    out = None
-    for signal in TEXT_SIGNALS:
-        part = _vectors(spark, data_dir, signal).vocabulary.select(
-            F.lit(signal).alias("signal"), "term", "df", "idf")
-        out = part if out is None else out.unionByName(part)
-    return out
+    f = prepared(spark, data_dir).features
+
+    def build(signal: str) -> DataFrame:
+        v = V.vectorize_signal(f, DEFAULT_CONFIG.signal(signal), materialize_weights=False)
+        return v.vocabulary.select(F.lit(signal).alias("signal"), "term", "df", "idf")
+    return _per_signal(build)
 
 
 def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit-length TF-IDF weights of every distinct (title, document) of each signal."""
-    out = None
-    for signal in TEXT_SIGNALS:
-        v = _vectors(spark, data_dir, signal)
-        part = (v.weights.join(v.members, "doc").join(v.documents.select("doc", "document"), "doc")
+    f = prepared(spark, data_dir).features
+
+    def build(signal: str) -> DataFrame:
+        v = V.vectorize_signal(f, DEFAULT_CONFIG.signal(signal))
+        return (v.weights.join(v.members, "doc").join(v.documents.select("doc", "document"), "doc")
                 .select(F.lit(signal).alias("signal"), "tmdb_id", "document", "term", "weight"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    return _per_signal(build)
 
 
 def raw_cosine_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every title pair scoring at least 0.1 in each text signal, before top-k."""
     f = prepared(spark, data_dir).features
-    out = None
-    for signal in TEXT_SIGNALS:
-        part = B.text_pairs(f, signal).select(F.lit(signal).alias("signal"), "movie1_id",
+
+    def build(signal: str) -> DataFrame:
+        return B.text_pairs(f, signal).select(F.lit(signal).alias("signal"), "movie1_id",
                                               "movie2_id", "similarity_score")
-        out = part if out is None else out.unionByName(part)
-    return out
+    return _per_signal(build)
 
 
 def raw_pearson_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

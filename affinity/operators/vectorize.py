@@ -112,7 +112,8 @@ def vectorize(rows: DataFrame, ngram_max: int = 1, min_df: int | float = 1,
 
 def vectorize_signal(features: DataFrame, signal: TextSignal,
                      config: BuildConfig = DEFAULT_CONFIG,
-                     stop_words: Iterable[str] | None = ENGLISH_STOP_WORDS) -> Vectors:
+                     stop_words: Iterable[str] | None = ENGLISH_STOP_WORDS,
+                     materialize_weights: bool = True) -> Vectors:
     """Vectorise one text signal of the feature table."""
     return vectorize(signal_rows(features, signal.name, config), signal.ngram_max, signal.min_df,
-                     stop_words)
+                     stop_words, materialize_weights=materialize_weights)
