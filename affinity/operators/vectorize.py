@@ -87,6 +87,9 @@ def vectorize(rows: DataFrame, ngram_max: int = 1, min_df: int | float = 1,
                              F.explode(analyze_text(F.col("document"), ngram_max, stop_words))
                              .alias("term"))
     tf = terms.groupBy("doc", "mult", "term").agg(F.count(F.lit(1)).alias("tf"))
+    if materialize_weights:
+        # Term counts feed the vocabulary and the weights: tokenise the text once.
+        tf = materialize(tf)
     counts = tf.groupBy("term").agg(F.sum("mult").alias("df"), F.count(F.lit(1)).alias("n_docs"))
     # N, the number of rows, enters the floor and the idf as a constant.
     n = F.lit(float(n_rows.first()["n"]))
@@ -97,7 +100,6 @@ def vectorize(rows: DataFrame, ngram_max: int = 1, min_df: int | float = 1,
                           .alias("idf")))
 
     if broadcast_vocabulary is None:
-        vocabulary = materialize(vocabulary)
         broadcast_vocabulary = vocabulary.count() <= MAX_BROADCAST_TERMS
     vocab_side = F.broadcast(vocabulary) if broadcast_vocabulary else vocabulary
     raw = tf.join(vocab_side, "term").select("doc", "term", "n_docs",
