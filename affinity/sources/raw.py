@@ -88,13 +88,18 @@ def conform(df: DataFrame, table: str, keep_optional: bool = True) -> DataFrame:
     missing = [c for c in REQUIRED[table] if c not in present]
     if missing:
         raise MissingColumnError(f"{table}: missing required column(s) {', '.join(missing)}")
+    types = dict(df.dtypes)
     cols = []
     for f in SCHEMAS[table].fields:
         if f.name in present:
             src = F.col(f"`{f.name}`")
-            if f.name == "rated_at" and dict(df.dtypes).get(f.name) in ("bigint", "int", "double"):
-                src = F.timestamp_seconds(src)
-            cols.append(src.cast(f.dataType).alias(f.name))
+            if f.name == "rated_at" and types.get(f.name) in ("bigint", "int", "double", "string"):
+                # Rating times may arrive as epoch seconds (numbers or numeric text).
+                seconds = src.try_cast("double")
+                src = F.coalesce(F.timestamp_seconds(seconds), src.try_cast("timestamp")) \
+                    if types[f.name] == "string" else F.timestamp_seconds(src)
+            # try_cast: a junk value becomes NULL instead of failing the scan.
+            cols.append(src.try_cast(f.dataType).alias(f.name))
         elif keep_optional:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     extra = [F.col(c) for c in ORDER_COLUMNS if c in present]
