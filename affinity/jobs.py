@@ -341,6 +341,19 @@ def stem_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens.select("token", stem_token(F.col("token")).alias("stem"))
 
 
+def title_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cleaned title: rating rows, distinct raters and mean of the ratings the
+    cleaning keeps (rating ids taken as title ids, NULL ratings left out), before
+    repeats are averaged; shows how unevenly ratings fall on titles."""
+    t = prepared(spark, data_dir)
+    rated = _sources(spark, data_dir).ratings.where(
+        F.col("rating").isNotNull() & ~F.isnan("rating")).withColumnRenamed("movie_id", "tmdb_id")
+    kept = C.restrict_to_keys(rated, t.movies, "tmdb_id")
+    return kept.groupBy("tmdb_id").agg(F.count(F.lit(1)).alias("ratings"),
+                                       F.countDistinct("user_id").alias("raters"),
+                                       F.avg("rating").alias("mean_rating"))
+
+
 def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating rows per movie id that is not a cleaned title id."""
     t = prepared(spark, data_dir)

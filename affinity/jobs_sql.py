@@ -192,6 +192,11 @@ FROM movie_ratings r WHERE r.movie_id NOT IN (SELECT tmdb_id FROM cleaned)
 GROUP BY r.movie_id
 """
 
+TITLE_RATING_SUMMARY_SQL = f"WITH {_RATINGS_DIRECT}\n" + """
+SELECT tmdb_id, count(*) AS ratings, count(DISTINCT user_id) AS raters, avg(rating) AS mean_rating
+FROM rated GROUP BY tmdb_id
+"""
+
 ORPHAN_FEATURE_ROWS_SQL = f"WITH {_CLEAN}\n" + """
 SELECT 'keywords' AS source, id, count(*) AS row_count FROM movie_keywords
 WHERE id NOT IN (SELECT tmdb_id FROM cleaned) GROUP BY id
