@@ -17,6 +17,8 @@ from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, St
                                TimestampType)
 
 ORDER_COLUMNS = ("_file", "_row")
+# Tables with rules that depend on input order ("first row", per-row list pruning).
+ORDERED_TABLES = ("movie_catalog", "movie_keywords", "movie_credits")
 
 
 def _schema(*fields: tuple[str, object]) -> StructType:
@@ -108,18 +110,22 @@ def conform(df: DataFrame, table: str, keep_optional: bool = True) -> DataFrame:
 
 def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet",
                renames: dict[str, str] | None = None) -> DataFrame:
-    """Read one raw table, conform it to its declared schema and add its input order."""
+    """Read one raw table, conform it to its declared schema and, for the tables
+    whose rules depend on it, add its input order."""
+    ordered = table in ORDERED_TABLES
     if fmt == "parquet":
         raw = spark.read.parquet(path)
-        raw = raw.select("*", F.col("_metadata.file_path").alias("_file"),
-                         F.col("_metadata.row_index").alias("_row"))
+        if ordered:
+            raw = raw.select("*", F.col("_metadata.file_path").alias("_file"),
+                             F.col("_metadata.row_index").alias("_row"))
     elif fmt == "csv":
         # multiLine CSV cannot be split, so one file is read in order by one task and
         # the increasing id follows file order within it.
         raw = (spark.read.option("header", True).option("multiLine", True)
                .option("escape", '"').option("mode", "PERMISSIVE").csv(path))
-        raw = raw.select("*", F.col("_metadata.file_path").alias("_file"),
-                         F.monotonically_increasing_id().alias("_row"))
+        if ordered:
+            raw = raw.select("*", F.col("_metadata.file_path").alias("_file"),
+                             F.monotonically_increasing_id().alias("_row"))
     else:
         raise ValueError(f"unsupported format {fmt!r}")
     for old, new in (renames or {}).items():
