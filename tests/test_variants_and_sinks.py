@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from affinity import jobs
 from affinity.config import DEFAULT_CONFIG, EDGE_TABLES, ITEM_TABLE
 from affinity.operators import cleaning as C
-from affinity.operators.approx import top_term_cosine_join
 from affinity.operators.similarity import cosine_similarity_join, pearson_similarity_join
 from affinity.operators.vectorize import vectorize_signal
 from affinity.plans import build as B
