@@ -215,3 +215,17 @@ def test_stream_resumes_over_new_files_with_snapshots(spark, mid_dir):
     assert got.join(expected.withColumnRenamed("rating", "b"), ["user_id", "tmdb_id"]) \
         .where(F.abs(F.col("rating") - F.col("b")) > 1e-9).count() == 0
     assert S.current_state(spark, out).agg(F.max("batch")).first()[0] == 2
+
+
+def test_empty_tables_build_empty_model(spark, mid_dir):
+    from affinity.sources.raw import TABLES, read_raw, read_sources
+    folder = tempfile.mkdtemp(prefix="affinity-empty-")
+    for table in TABLES:
+        read_raw(spark, mid_dir, table).where(F.lit(False)).write.parquet(
+            f"{folder}/{table}.parquet")
+    model = B.build_model(spark, read_sources(spark, folder),
+                          tempfile.mkdtemp(prefix="affinity-model-"))
+    assert model.items.count() == 0
+    assert all(e.count() == 0 for e in model.edges.values())
+    from affinity.plans.recommend import recommend
+    assert recommend(model, 7).count() == 0
