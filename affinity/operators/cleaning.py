@@ -97,30 +97,47 @@ def dedupe_first(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ORDE
                     *[F.col(f"_first.{c}").alias(c) for c in payload]))
 
 
-def exact_quantile(df: DataFrame, column: str, q: float) -> float | None:
+# Distinct values up to which a quantile's histogram is read whole.
+MAX_LOCAL_VALUES = 100_000
+
+
+def exact_quantile(df: DataFrame, column: str, q: float,
+                   max_local_values: int | None = None) -> float | None:
     """The q-quantile of a numeric column, exact, with linear interpolation between
     the order statistics at positions floor(q*(n-1)) and the next (counted from 0).
 
-    Distributed: rows are counted per distinct value, a running count over the
-    values (range-partitioned, see :func:`positions_within`) gives each value its
-    rank interval, and only the two needed order statistics reach the driver.
+    Rows are counted per distinct value.  When there are at most
+    ``MAX_LOCAL_VALUES`` distinct values (counted first), that histogram is small
+    enough to read and walk directly; otherwise a running count over the values
+    (range-partitioned, see :func:`positions_within`) gives each value its rank
+    interval, and only the two needed order statistics reach the driver.
     """
     from affinity.operators.similarity import positions_within
     c = F.col(column)
     values = (df.where(c.isNotNull() & ~F.isnan(c)).groupBy(column)
               .agg(F.count(F.lit(1)).alias("_w")).withColumn("_g", F.lit(0)))
-    n = values.agg(F.sum("_w")).first()[0]
+    stats = values.agg(F.sum("_w").alias("n"), F.count(F.lit(1)).alias("k")).first()
+    n = stats["n"]
     if not n:
         return None
     position = q * (n - 1)
     lo = int(math.floor(position))
     t = position - lo
-    placed = positions_within(values, "_g", [column], F.col("_w"))
     hi = min(lo + 1, n - 1)
-    found = {r["_i"]: float(r[column]) for r in placed.select(
-        column, F.explode(F.array(F.lit(lo), F.lit(hi))).alias("_i"), "_pos", "_w")
-        .where((F.col("_pos") - F.col("_w") <= F.col("_i")) & (F.col("_i") < F.col("_pos")))
-        .select("_i", column).collect()}
+    limit = MAX_LOCAL_VALUES if max_local_values is None else max_local_values
+    if stats["k"] <= limit:
+        found, seen = {}, 0
+        for r in sorted(values.select(column, "_w").collect(), key=lambda r: r[column]):
+            for i in (lo, hi):
+                if seen <= i < seen + r["_w"]:
+                    found[i] = float(r[column])
+            seen += r["_w"]
+    else:
+        placed = positions_within(values, "_g", [column], F.col("_w"))
+        found = {r["_i"]: float(r[column]) for r in placed.select(
+            column, F.explode(F.array(F.lit(lo), F.lit(hi))).alias("_i"), "_pos", "_w")
+            .where((F.col("_pos") - F.col("_w") <= F.col("_i")) & (F.col("_i") < F.col("_pos")))
+            .select("_i", column).collect()}
     a, b = found[lo], found[hi]
     # Linear interpolation written as numerical libraries do it: from the nearer end.
     return b - (b - a) * (1 - t) if t >= 0.5 else a + (b - a) * t

@@ -140,6 +140,8 @@ def test_rounding_half_even_on_scaled_double(spark):
 def test_exact_quantile_matches_numpy(spark, values, q):
     import numpy as np
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    got = C.exact_quantile(df, "x", q)
     clean = [v for v in values if v is not None and v == v]
-    assert got == pytest.approx(float(np.quantile(clean, q)), rel=0, abs=1e-12)
+    expected = float(np.quantile(clean, q))
+    for local in (None, 0):  # the read-whole histogram and the distributed running count
+        got = C.exact_quantile(df, "x", q, max_local_values=local)
+        assert got == pytest.approx(expected, rel=0, abs=1e-12)
