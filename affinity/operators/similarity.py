@@ -134,6 +134,36 @@ def positions_within(df: DataFrame, group: str, order: list[str], counted: Colum
             .drop("_c", "_pid", "_local", "_off"))
 
 
+def _cut_partner_documents(directed: DataFrame, data: DataFrame, members: DataFrame,
+                           sizes: DataFrame, limit: int) -> DataFrame:
+    """Drop (source, partner) document pairs that no member of the source can use.
+
+    Every member x of a source document S has at least as many candidates in a
+    partner D (members of D above x) as S's largest member has.  Once ``limit``
+    partners that give S's largest member a candidate score strictly higher than
+    D, D cannot rank for any member of S.  The cut is the ``limit``-th best such
+    score per source, found with a per-source group limit.
+    """
+    largest = members.groupBy("doc").agg(F.max("tmdb_id").alias("_top"))
+    probes = directed.join(largest.withColumnRenamed("doc", "src"), "src")
+    src_type = directed.schema["src"].dataType
+    both = (data.select("dst", "id", F.lit(0).alias("_q"), F.lit(None).cast(src_type).alias("src"),
+                        F.lit(None).cast("double").alias("score"))
+            .unionByName(probes.select("dst", F.col("_top").alias("id"), F.lit(1).alias("_q"),
+                                       "src", "score")))
+    placed = positions_within(both, "dst", ["id", "_q"], F.col("_q") == 0)
+    useful = (placed.where(F.col("_q") == 1)
+              .join(sizes.withColumnRenamed("doc", "dst"), "dst")
+              .where(F.col("_m") - F.col("_pos") >= 1))
+    by_score = Window.partitionBy("src").orderBy(at_precision(F.col("score")).desc())
+    cut = (useful.withColumn("_n", F.row_number().over(by_score))
+           .where(F.col("_n") == limit)
+           .select("src", at_precision(F.col("score")).alias("_cut")))
+    return (directed.join(cut, "src", "left")
+            .where(F.col("_cut").isNull() | (at_precision(F.col("score")) >= F.col("_cut")))
+            .drop("_cut"))
+
+
 def expand_document_pairs_top_k(dpairs: DataFrame, members: DataFrame, k: int) -> DataFrame:
     """Title pairs of document pairs, keeping only what per-title top-k can use.
 
@@ -147,7 +177,9 @@ def expand_document_pairs_top_k(dpairs: DataFrame, members: DataFrame, k: int) -
     * a title reaches at most M documents (M = most documents of one title), so
       once the partner documents scoring strictly higher hold k * M * M such
       members, lower-scoring partners cannot rank; ``rank() <= k * M * M`` by
-      score keeps the rest, as a per-partition group limit.
+      score keeps the rest, as a per-partition group limit.  The same bound is
+      first applied per source document (see :func:`_cut_partner_documents`),
+      before any (title, partner) query is formed.
     """
     sizes = members.groupBy("doc").agg(F.count(F.lit(1)).alias("_m"))
     per_title = members.groupBy("tmdb_id").agg(F.count(F.lit(1)).alias("_d"))
@@ -157,9 +189,10 @@ def expand_document_pairs_top_k(dpairs: DataFrame, members: DataFrame, k: int) -
     directed = dpairs.select(F.col("a").alias("src"), F.col("b").alias("dst"), "score").unionByName(
         dpairs.where(F.col("a") != F.col("b"))
         .select(F.col("b").alias("src"), F.col("a").alias("dst"), "score"))
+    data = members.select(F.col("doc").alias("dst"), F.col("tmdb_id").alias("id"))
+    directed = _cut_partner_documents(directed, data, members, sizes, limit)
     queries = directed.join(members.select(F.col("doc").alias("src"), F.col("tmdb_id").alias("x")),
                             "src").select("x", "dst", "score")
-    data = members.select(F.col("doc").alias("dst"), F.col("tmdb_id").alias("id"))
     # Data rows sort before a query row with the same id, so a query's position is
     # the number of members of dst at or below x.
     both = (data.select("dst", "id", F.lit(0).alias("_q"), F.lit(None).cast("long").alias("x"),
