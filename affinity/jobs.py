@@ -444,8 +444,9 @@ def signal_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     f = prepared(spark, data_dir).features
 
     def build(signal: str) -> DataFrame:
-        v = V.vectorize_signal(f, DEFAULT_CONFIG.signal(signal), materialize_weights=False)
-        return v.vocabulary.select(F.lit(signal).alias("signal"), "term", "df", "idf")
+        spec = DEFAULT_CONFIG.signal(signal)
+        vocabulary = V.build_vocabulary(V.signal_rows(f, signal), spec.ngram_max, spec.min_df)
+        return vocabulary.select(F.lit(signal).alias("signal"), "term", "df", "idf")
     return _per_signal(build)
 
 

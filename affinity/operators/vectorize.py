@@ -112,6 +112,12 @@ def vectorize(rows: DataFrame, ngram_max: int = 1, min_df: int | float = 1,
     return Vectors(documents, vocabulary, weights, members, n_rows)
 
 
+def build_vocabulary(rows: DataFrame, ngram_max: int = 1, min_df: int | float = 1,
+                     stop_words: Iterable[str] | None = ENGLISH_STOP_WORDS) -> DataFrame:
+    """Kept terms of (tmdb_id, document) rows with document frequency and idf."""
+    return vectorize(rows, ngram_max, min_df, stop_words, materialize_weights=False).vocabulary
+
+
 def vectorize_signal(features: DataFrame, signal: TextSignal,
                      config: BuildConfig = DEFAULT_CONFIG,
                      stop_words: Iterable[str] | None = ENGLISH_STOP_WORDS,
