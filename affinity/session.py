@@ -62,6 +62,8 @@ def local_session(app_name: str = "affinity", cores: int | None = None,
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", os.environ.get("AFFINITY_DRIVER_MEMORY", "16g"))
+        .config("spark.sql.warehouse.dir",
+                os.path.join(tempfile.gettempdir(), "affinity-work", "warehouse"))
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
