@@ -191,7 +191,7 @@ def calibrate(model: ToxicityModel, labelled: DataFrame) -> ToxicityModel:
     cuts = np.append((values[:-1] + values[1:]) / 2, values[-1] + 1e-6)
     errors = np.searchsorted(toxic, cuts) + len(ordinary) - np.searchsorted(ordinary, cuts)
     best = cuts[errors == errors.min()]
-    spread = max(np.median(toxic) - np.median(ordinary), 1e-6)
+    spread = max(np.median(toxic) - np.median(ordinary), 0.02)
     return ToxicityModel(model.word, model.context, model.pair, model.unseen,
                          float(best[len(best) // 2]), float(6 / spread))
 
