@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from affinity.llm import byte_bpe, jaccard_join, language_id, packing, toxicity
+from affinity.llm import (byte_bpe, jaccard_join, language_id, licenses, line_frequency, packing,
+                          permutation_index, sharding, toxicity, url_rules)
+
+#: Which parts of the example sites a crawl may keep.
+SITE_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -53,3 +63,31 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in training sequences of 1024 tokens."""
     return packing.pack_documents(_table(spark, data_dir, "documents"))
+
+
+def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality counts of every document, and whether it survives without boilerplate lines."""
+    return line_frequency.apply_line_rules(_table(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings to every hundredth one."""
+    table = _table(spark, data_dir, "embeddings")
+    return permutation_index.nearest_neighbours(table, table.where("vec_id % 100 = 0"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names or quotes."""
+    return licenses.scan_licenses(_table(spark, data_dir, "documents"))
+
+
+def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in 16 shards with the same mixture of sources."""
+    dealt = sharding.interleave_shards(_table(spark, data_dir, "documents"))
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL may be kept, by the rules for its site and path."""
+    return url_rules.judge_pages(_table(spark, data_dir, "pages"), SITE_RULES)
