@@ -23,6 +23,14 @@ _KEYWORD_OUTSIDE_STRINGS = (
 # A \xHH escape that is not itself escaped (preceded by an even run of backslashes).
 _HEX_ESCAPE = r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})"
 
+# An escape that Python does not know stands for itself, with its backslash.
+_PLAIN_ESCAPE = r"""(?<!\\)((?:\\\\)*)\\([^\\'"abfnrtvxuUN0-7\n])"""
+# A whole cell: a list of flat dicts, a comma after the last item allowed.
+_TEXT = r"""(?:'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+")"""
+_PAIR = rf"\s*+{_TEXT}\s*+:\s*+(?:{_TEXT}|None|True|False|[-+]?+[0-9.]++(?:[eE][-+]?+[0-9]++)?+)\s*+"
+_DICT = rf"\s*+\{{(?:{_PAIR}(?:,{_PAIR})*+,?+)?+\s*+\}}\s*+"
+_DICT_LIST = rf"(?s)^[ \t]*+\[(?:{_DICT}(?:,{_DICT})*+,?+)?+\s*+\]\s*+$"
+
 _JSON_OPTIONS = {
     "allowSingleQuotes": "true",
     "allowBackslashEscapingAnyCharacter": "true",
@@ -43,12 +51,14 @@ def literal_to_json(cell: Column) -> Column:
     for word, json_word in (("None", "null"), ("True", "true"), ("False", "false")):
         pattern = _KEYWORD_OUTSIDE_STRINGS.format(first=word[0], word=word)
         out = F.regexp_replace(out, pattern, "$1" + json_word)
+    out = F.regexp_replace(out, _PLAIN_ESCAPE, r"$1\\\\$2")
+    out = F.regexp_replace(out, r",\s*\]\s*$", "]")
     return F.regexp_replace(out, _HEX_ESCAPE, r"$1\\u00$2")
 
 
 def decode_literal_list(cell: Column, element_type: DataType) -> Column:
     """Parse a Python-literal list cell as ``array<element_type>``; NULL unless a list."""
-    is_list = cell.rlike(r"^[ \t]*\[")
+    is_list = cell.rlike(_DICT_LIST)
     parsed = F.from_json(literal_to_json(cell), ArrayType(element_type), _JSON_OPTIONS)
     return F.when(is_list, parsed)
 

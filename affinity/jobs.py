@@ -545,7 +545,7 @@ def wide_matrix_to_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streaming
 
 def _stream_dirs(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
-    root = f"{B.model_root(spark, data_dir)}/streams/{name}"
+    root = B.stream_root(spark, data_dir, name)
     return f"{root}/output", f"{root}/checkpoint"
 
 

@@ -130,10 +130,27 @@ def _code_version() -> str:
     return h.hexdigest()[:12]
 
 
+def _input_version(spark: SparkSession, data_dir: str) -> str:
+    """Names, sizes and times of the files in ``data_dir``: it changes with the input."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(data_dir)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(folder, True)
+    found = []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return "\n".join(sorted(found))
+
+
+def stream_root(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The folder of a stream's progress and state; it stays when files are added."""
+    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{work_root(spark)}/streams/{key}/{name}"
+
+
 def model_root(spark: SparkSession, data_dir: str, fmt: str = "parquet",
                variant: str = "default") -> str:
-    """The folder holding the model runs built from ``data_dir``."""
-    key = hashlib.sha1(f"{os.path.abspath(data_dir)}|{fmt}|{variant}|{_code_version()}"
+    """The folder holding the model runs built from ``data_dir`` as it is now."""
+    key = hashlib.sha1(f"{_input_version(spark, data_dir)}|{fmt}|{variant}|{_code_version()}"
                        .encode()).hexdigest()[:16]
     return f"{work_root(spark)}/models/{key}"
 

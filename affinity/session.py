@@ -19,11 +19,12 @@ def work_root(spark: SparkSession) -> str:
     one for every local session, so a model built once is found again.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get(_CHECKPOINT_KEY, None)
-    if current:
+    # The setting itself, not getCheckpointDir(): that is a new folder in each application.
+    current = spark.conf.get(_CHECKPOINT_KEY, None)
+    if current or sc.getCheckpointDir():
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
-        return current.rstrip("/")
+        return (current or sc.getCheckpointDir()).rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "set spark.checkpoint.dir to a shared folder (for example on HDFS or an "
@@ -32,7 +33,7 @@ def work_root(spark: SparkSession) -> str:
     os.makedirs(path, exist_ok=True)
     sc.setCheckpointDir(path)
     spark.conf.set(_CHECKPOINT_KEY, path)
-    return sc.getCheckpointDir().rstrip("/")
+    return path
 
 
 def materialize(df: DataFrame) -> DataFrame:

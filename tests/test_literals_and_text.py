@@ -82,3 +82,17 @@ def test_parse_id(spark):
     df = spark.createDataFrame([(c,) for c, _ in cases], "s string")
     got = [r.i for r in df.select(parse_id(F.col("s")).alias("i")).collect()]
     assert got == [e for _, e in cases]
+
+
+def test_cells_that_are_no_literal_and_rare_escapes(spark):
+    from pyspark.sql import functions as F
+
+    from affinity.functions.literals import literal_names
+    # Cells made up for this test, some deliberately broken.
+    cells = {
+        "[{'name': 'A'}] junk": [], "[{'name': 'A'}]]": [], "[{'name': 'A', 'p': null}]": [],
+        "[{'name': 'A'},]": ["A"], r"[{'name': 'a\d'}]": [r"a\d"], r"[{'name': 'O\'B \xe9'}]": ["O'B é"],
+    }
+    rows = spark.createDataFrame([(c,) for c in cells], "cell string")
+    got = dict(rows.select("cell", literal_names(F.col("cell"))).collect())
+    assert got == cells
