@@ -8,7 +8,8 @@ of rounds, where each is one item to be packed again.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -17,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from affinity.llm.unit_cache import UnitCache
+from affinity.llm.byte_bpe import SPLIT_PATTERN
 from affinity.session import materialize
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -26,21 +27,56 @@ SEPARATOR = 2
 #: Sequences with fewer free places than this are not looked at again.
 NEARLY_FULL = 8
 _FAN_IN = 16
-_caches: dict[str, UnitCache] = {}
+#: tiktoken's pattern matcher gives up on a run of white space of about a million characters.
+_SPACE_RUN = 500_000
+_encoders: dict[str, Callable[[str], bytes]] = {}
 
 
-def _worker_cache(tokenizer: str) -> UnitCache:
-    """One tokenizer per worker process, kept between tasks."""
-    if tokenizer not in _caches:
+def _worker_encoder(tokenizer: str) -> Callable[[str], bytes]:
+    """Text to little-endian 32-bit ids; one encoder per worker process, kept between tasks.
+
+    tiktoken encodes with the vocabulary of the tokenizer file, several times faster
+    than the tokenizers library and to the same ids.  Special tokens' strings in a text
+    are ordinary text.
+    """
+    if tokenizer not in _encoders:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        import tiktoken
         from tokenizers import Tokenizer
 
-        model = Tokenizer.from_str(tokenizer)
-        model.encode_special_tokens = True  # their strings in a text are ordinary text
-        _caches.clear()
-        _caches[tokenizer] = UnitCache(lambda units: [
-            e.ids for e in model.encode_batch_fast(units, add_special_tokens=False)])
-    return _caches[tokenizer]
+        library = Tokenizer.from_str(tokenizer)
+        library.encode_special_tokens = True
+        special = {t.content for t in library.get_added_tokens_decoder().values()}
+        fast = tiktoken.Encoding(
+            "packing", pat_str=SPLIT_PATTERN, special_tokens={},
+            mergeable_ranks={token_bytes(token): rank for token, rank
+                             in library.get_vocab().items() if token not in special})
+        space_run = re.compile(rf"\s{{{_SPACE_RUN}}}")
+
+        def encode(text: str) -> bytes:
+            if len(text) >= _SPACE_RUN and space_run.search(text):
+                ids = library.encode(text, add_special_tokens=False).ids
+                return np.array(ids, "<u4").tobytes()
+            return fast.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
+
+        _encoders.clear()
+        _encoders[tokenizer] = encode
+    return _encoders[tokenizer]
+
+
+def _byte_characters() -> dict[str, int]:
+    """The printable character that byte-level tokenizer files write for each byte."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+_BYTE_OF = _byte_characters()
+
+
+def token_bytes(token: str) -> bytes:
+    """The bytes that a token of a byte-level tokenizer file stands for."""
+    return bytes(map(_BYTE_OF.__getitem__, token))
 
 
 def tokenize(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -55,11 +91,11 @@ def tokenize(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     end = SEPARATOR.to_bytes(4, "little")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = _worker_cache(shared.value)
+        ids_of = _worker_encoder(shared.value)
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 part = batch.slice(start, 512)
-                tokens = [cache.ids(t.as_py() or "") + end for t in part.column(1)]
+                tokens = [ids_of(t.as_py() or "") + end for t in part.column(1)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(tokens, pa.binary())], ["doc_id", "tokens"])
 

@@ -77,6 +77,22 @@ def test_packing_is_gapless_and_keeps_every_id(spark, odd):
     assert len(sequences) <= sum(r.length for r in rows) / 1024 + 2
 
 
+def test_packed_ids_equal_the_tokenizers_library(spark):
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
+    library.encode_special_tokens = True
+    rng = random.Random(3)
+    parts = ["a", "th", "ing", " ", "  ", "\n", "é", "日本", "😀", "12", "'s", "?!", "\x85", "\x1c",
+             "<|endoftext|>"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(30))) for _ in range(500)]
+    texts.append("x" + " \n" * 800_000 + "y")  # longer than tiktoken's matcher can take
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in packing.tokenize(docs).collect():
+        ids = library.encode(texts[r.doc_id], add_special_tokens=False).ids + [packing.SEPARATOR]
+        assert bytes(r.tokens) == np.array(ids, "<u4").tobytes()
+
+
 def test_jaccard_join_equals_all_pairs(spark, odd):
     rng = random.Random(9)
     texts = [t for _, t in ODD[:4]]
