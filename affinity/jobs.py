@@ -41,15 +41,8 @@ def _sources(spark: SparkSession, data_dir: str):
 
 
 def prepared(spark: SparkSession, data_dir: str, linked_ratings: bool = False) -> B.CleanTables:
-    """Cleaned tables of ``data_dir``, reusing the written tables of the current model."""
-    model = B.ensure_model(spark, data_dir)
-    src = _sources(spark, data_dir)
-    movies = spark.read.parquet(f"{model.path}/_clean_movies")
-    features = spark.read.parquet(f"{model.path}/_features")
-    keywords = C.clean_keywords(src.keywords, movies)
-    credits = C.clean_decoded_credits(spark.read.parquet(f"{model.path}/_credits_decoded"), movies)
-    ratings = C.clean_ratings(src.ratings, movies, src.links if linked_ratings else None)
-    return B.CleanTables(movies, keywords, credits, ratings, features, model.items)
+    """Cleaned tables of ``data_dir`` as it is now; each is formed on first use."""
+    return B.CleanTables(_sources(spark, data_dir), linked_ratings)
 
 
 # ---------------------------------------------------------------- model and edges
@@ -294,7 +287,7 @@ def merge_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of each keyword name over known titles' lists."""
     t = prepared(spark, data_dir)
-    kw = C.decoded_keywords(_sources(spark, data_dir).keywords, t.movies)
+    kw = C.decoded_keywords(_sources(spark, data_dir).keywords, t.ids)
     return C.element_frequencies(kw, "keywords", "keyword")
 
 
@@ -307,7 +300,7 @@ def director_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 def prune_singleton_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyword lists of known titles without the names used once (no stemming)."""
     t = prepared(spark, data_dir)
-    kw = C.decoded_keywords(_sources(spark, data_dir).keywords, t.movies)
+    kw = C.decoded_keywords(_sources(spark, data_dir).keywords, t.ids)
     return C.prune_singletons(kw, "keywords").select("tmdb_id", "keywords")
 
 
@@ -348,7 +341,7 @@ def title_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     t = prepared(spark, data_dir)
     rated = _sources(spark, data_dir).ratings.where(
         F.col("rating").isNotNull() & ~F.isnan("rating")).withColumnRenamed("movie_id", "tmdb_id")
-    kept = C.restrict_to_keys(rated, t.movies, "tmdb_id")
+    kept = C.restrict_to_keys(rated, t.ids, "tmdb_id")
     return kept.groupBy("tmdb_id").agg(F.count(F.lit(1)).alias("ratings"),
                                        F.countDistinct("user_id").alias("raters"),
                                        F.avg("rating").alias("mean_rating"))
@@ -358,7 +351,7 @@ def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating rows per movie id that is not a cleaned title id."""
     t = prepared(spark, data_dir)
     src = _sources(spark, data_dir)
-    ids = t.movies.select(F.col("tmdb_id").alias("movie_id"))
+    ids = t.ids.select(F.col("tmdb_id").alias("movie_id"))
     orphans = A.key_frequencies(src.ratings.join(ids, "movie_id", "left_anti"), "movie_id")
     linked = src.links.select("movie_id").distinct().withColumn("linked", F.lit(True))
     return (orphans.join(linked, "movie_id", "left")
@@ -369,7 +362,7 @@ def orphan_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyword and credit rows per id that is not a cleaned title id."""
     t = prepared(spark, data_dir)
     src = _sources(spark, data_dir)
-    ids = t.movies.select(F.col("tmdb_id").alias("id"))
+    ids = t.ids.select(F.col("tmdb_id").alias("id"))
     out = None
     for name, df in (("keywords", src.keywords), ("credits", src.credits)):
         part = A.key_frequencies(df.join(ids, "id", "left_anti"), "id") \
@@ -383,7 +376,7 @@ def rating_id_space_check(spark: SparkSession, data_dir: str) -> DataFrame:
     t = prepared(spark, data_dir)
     src = _sources(spark, data_dir)
     rated = src.ratings.where(F.col("rating").isNotNull() & ~F.isnan("rating"))
-    ids = t.movies.select("tmdb_id")
+    ids = t.ids
     direct = C.restrict_to_keys(rated.withColumnRenamed("movie_id", "tmdb_id"), ids, "tmdb_id")
     linked = C.restrict_to_keys(C.translate_rating_ids(rated, src.links), ids, "tmdb_id")
     out = None
@@ -553,14 +546,14 @@ def stream_ratings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the rating events into the current mean rating per user and title."""
     t = prepared(spark, data_dir)
     out, ckpt = _stream_dirs(spark, data_dir, "ratings_ingest")
-    return S.run_ratings_ingest(spark, table_path(data_dir, "movie_ratings"), t.movies, out, ckpt)
+    return S.run_ratings_ingest(spark, table_path(data_dir, "movie_ratings"), t.ids, out, ckpt)
 
 
 def stream_rating_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the rating events and keep the final rating edges current."""
     t = prepared(spark, data_dir)
     out, ckpt = _stream_dirs(spark, data_dir, "rating_edges")
-    return S.run_rating_edges(spark, table_path(data_dir, "movie_ratings"), t.movies, t.items,
+    return S.run_rating_edges(spark, table_path(data_dir, "movie_ratings"), t.ids, t.items,
                               out, ckpt)
 
 

@@ -17,6 +17,7 @@ import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -34,29 +35,49 @@ from affinity.sources import versions
 from affinity.sources.raw import Sources, read_sources
 
 
-@dataclass(frozen=True)
 class CleanTables:
-    """The cleaned inputs of the similarity signals."""
+    """The cleaned inputs of the similarity signals, from the raw tables as they are now.
 
-    movies: DataFrame
-    keywords: DataFrame
-    credits: DataFrame
-    ratings: DataFrame
-    features: DataFrame
-    items: DataFrame
+    Each table is formed when it is first used, so a job opens and computes only what
+    it needs.  Tables that several branches of a plan read are computed once.
+    """
+
+    def __init__(self, sources: Sources, linked_ratings: bool = False):
+        self._sources = sources
+        self._linked = linked_ratings
+
+    @cached_property
+    def ids(self) -> DataFrame:
+        """``tmdb_id`` of every cleaned catalogue row."""
+        s = self._sources
+        return materialize(C.filter_catalog(s.catalog, s.links).select("tmdb_id"))
+
+    @cached_property
+    def movies(self) -> DataFrame:
+        return C.clean_movies(self._sources.catalog, self._sources.links)
 
+    @cached_property
+    def keywords(self) -> DataFrame:
+        return C.clean_keywords(self._sources.keywords, self.ids)
 
-def clean_tables(sources: Sources, config: BuildConfig = DEFAULT_CONFIG,
-                 linked_ratings: bool = False, stem: bool = True) -> CleanTables:
-    """Lazy cleaned tables of one build."""
-    movies = C.clean_movies(sources.catalog, sources.links, stem=stem)
-    keywords = C.clean_keywords(sources.keywords, movies, stem=stem)
-    credits = C.clean_credits(sources.credits, movies, config)
-    ratings = C.clean_ratings(sources.ratings, movies,
-                              sources.links if linked_ratings else None)
-    features = C.merge_features(movies, keywords, credits)
-    items = C.item_rows(movies, keywords)
-    return CleanTables(movies, keywords, credits, ratings, features, items)
+    @cached_property
+    def credits(self) -> DataFrame:
+        return C.clean_credits(self._sources.credits, self.ids)
+
+    @cached_property
+    def ratings(self) -> DataFrame:
+        links = self._sources.links if self._linked else None
+        return C.clean_ratings(self._sources.ratings, self.ids, links)
+
+    @cached_property
+    def features(self) -> DataFrame:
+        return materialize(C.merge_features(self.movies, self.keywords, self.credits))
+
+    @cached_property
+    def items(self) -> DataFrame:
+        s = self._sources
+        titles = C.clean_movies(s.catalog, s.links, stem=False)
+        return materialize(C.item_rows(titles, C.decoded_keywords(s.keywords, self.ids)))
 
 
 def text_pairs(features: DataFrame, signal: str, config: BuildConfig = DEFAULT_CONFIG,
@@ -108,13 +129,6 @@ def rating_edges(ratings: DataFrame, items: DataFrame,
                           config.store_decimals, canonical=True)
 
 
-def signal_edges(clean: CleanTables, signal: str, config: BuildConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Final edges of any of the four signals."""
-    if signal == "ratings":
-        return rating_edges(clean.ratings, clean.items, config)
-    return text_edges(clean.features, clean.items, signal, config)
-
-
 # ---------------------------------------------------------------- model folders
 
 def _code_version() -> str:

@@ -9,7 +9,8 @@ columns, ``_file`` and ``_row`` (file path, row position in the file), so that
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,15 +69,34 @@ class MissingColumnError(ValueError):
     """A required input column is absent."""
 
 
-@dataclass(frozen=True)
 class Sources:
-    """The five raw tables of one build."""
+    """The five raw tables of one build, each opened when it is first used.
 
-    catalog: DataFrame
-    links: DataFrame
-    keywords: DataFrame
-    credits: DataFrame
-    ratings: DataFrame
+    A job that reads two of the tables so runs where the other three are absent.
+    """
+
+    def __init__(self, open_table: Callable[[str], DataFrame]):
+        self._open = open_table
+
+    @cached_property
+    def catalog(self) -> DataFrame:
+        return self._open("movie_catalog")
+
+    @cached_property
+    def links(self) -> DataFrame:
+        return self._open("movie_links")
+
+    @cached_property
+    def keywords(self) -> DataFrame:
+        return self._open("movie_keywords")
+
+    @cached_property
+    def credits(self) -> DataFrame:
+        return self._open("movie_credits")
+
+    @cached_property
+    def ratings(self) -> DataFrame:
+        return self._open("movie_ratings")
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {"movie_catalog": self.catalog, "movie_links": self.links,
@@ -159,14 +179,13 @@ def table_path(data_dir: str, table: str, fmt: str = "parquet") -> str:
 
 
 def read_sources(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> Sources:
-    """Read the five raw tables of ``data_dir`` (Parquet by table name, or the CSV files)."""
-    frames = {}
-    for table in TABLES:
+    """The five raw tables of ``data_dir`` (Parquet by table name, or the CSV files)."""
+    def open_table(table: str) -> DataFrame:
         renames = CSV_FILES[table][1] if fmt == "csv" else None
         df = read_table(spark, table_path(data_dir, table, fmt), table, fmt, renames)
-        frames[table] = spread(df) if table in TEXT_TABLES else df
-    return Sources(frames["movie_catalog"], frames["movie_links"], frames["movie_keywords"],
-                   frames["movie_credits"], frames["movie_ratings"])
+        return spread(df) if table in TEXT_TABLES else df
+
+    return Sources(open_table)
 
 
 def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
