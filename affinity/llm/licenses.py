@@ -1,8 +1,9 @@
-"""Find license notices: exact phrases, and lines that contain most of a known notice.
+"""Find license notices: exact phrases, and passages that contain most of a known notice.
 
-A line matches a notice when it holds at least four fifths of the notice's distinct
-words.  The search is an exact set-similarity join.  Words are ordered by how rare
-they are in the corpus.  A match must share one of the rarest words of both sides
+A passage matches a notice when it holds at least four fifths of the notice's distinct
+words.  Passages are overlapping runs of words, so line breaks play no part.  The
+search is an exact set-similarity join.  Words are ordered by how rare they are in
+the corpus.  A match must share one of the rarest words of both sides
 (prefix filter), be long enough (length filter), and leave enough words behind the
 first shared one (positional filter); only what passes is counted in full.
 """
@@ -11,6 +12,8 @@ from __future__ import annotations
 
 import math
 import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,20 +79,33 @@ def _notice_words() -> dict[str, set[str]]:
 
 
 def notice_matches(docs: DataFrame) -> DataFrame:
-    """``text_key, label, containment``: every notice of which some line holds enough words.
+    """``text_key, label, containment``: every notice of which some run of words holds enough.
 
-    Words outside all notices can't add to an overlap, so lines are compared by the
+    A run starts at every ``reach``-th word and is twice as long, so any ``reach``
+    words in a row lie within one.  That is half as many again as the longest notice
+    has, which leaves room for comment marks and words put in between.
+
+    Words outside all notices can't add to an overlap, so runs are compared by the
     words that notices use.  All tables made from the notices have a few hundred rows.
     """
     notices = _notice_words()
     needed = {label: math.ceil(CONTAINMENT * len(words) - 1e-9) for label, words in notices.items()}
+    reach = max(len(re.findall("[A-Za-z0-9]+", notice)) for notice in NOTICES.values()) * 3 // 2
     vocabulary = F.array(*map(F.lit, sorted(set().union(*notices.values()))))
-    lines = docs.where("text is not null").select(
-        F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line", "block"))
-    blocks = lines.select("text_key", "line", F.array_intersect(
-        F.split(F.lower("block"), f"{_GAP}+"), vocabulary).alias("words"))
-    frequency = {r["word"]: r["count"] for r in blocks.select(
-        F.explode("words").alias("word")).groupBy("word").count().collect()}
+    texts = docs.where("text is not null").select(
+        F.xxhash64("text").alias("text_key"), F.split(F.lower("text"), f"{_GAP}+").alias("all"))
+    texts = texts.withColumn("used", F.array_intersect("all", vocabulary))
+    frequency = {r["word"]: r["count"] for r in texts.select(
+        F.explode_outer("used").alias("word")).groupBy("word").count().collect()}
+
+    # Only a text that holds enough words of a notice at all can hold them in one run.
+    possible = [F.size(F.array_intersect("used", F.array(*map(F.lit, sorted(words))))) >= needed[label]
+                for label, words in notices.items()]
+    last = F.greatest(F.ceil(F.size("all") / reach).cast("int") - 2, F.lit(0))
+    runs = F.transform(F.sequence(F.lit(0), last), lambda i: F.array_intersect(
+        F.slice("all", i * reach + 1, F.lit(2 * reach)), vocabulary))
+    # An outer explode, as Spark would evaluate the argument of a plain one twice.
+    blocks = texts.select("text_key", F.explode_outer(F.when(reduce(or_, possible), runs)).alias("words"))
 
     rarity = sorted(set().union(*notices.values()), key=lambda w: (frequency.get(w, 0), w))
     rank = {word: i + 1 for i, word in enumerate(rarity)}
@@ -102,7 +118,7 @@ def notice_matches(docs: DataFrame) -> DataFrame:
 
     ordered = F.array(*map(F.lit, rarity))
     long_enough = blocks.where(F.size("words") >= min(needed.values())).select(
-        "text_key", "line",
+        "text_key",
         F.sort_array(F.transform("words", lambda w: F.array_position(ordered, w).cast("int"))).alias("ranks"))
     postings = long_enough.select("*", F.posexplode("ranks").alias("at", "token"))
     behind = F.least(F.col("size") - F.col("place"), F.size("ranks") - F.col("at"))

@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -150,6 +151,22 @@ def test_licenses(spark, odd):
     assert licenses.scan_licenses(odd).count() == len(ODD)
 
 
+def test_wrapped_license_notices_are_found_wherever_they_start(spark):
+    rng = random.Random(5)
+    labels = ["mit", "bsd", "mpl-2", "lgpl"]
+    rows = [(100 * n + before, text(rng, before) + "\n" + textwrap.fill(
+        licenses.NOTICES[label], 50, initial_indent=" * ", subsequent_indent=" * ") + "\n" + text(rng, 90))
+        for n, label in enumerate(labels) for before in range(0, 100, 9)]
+    rows.append((999, "\n".join(licenses.NOTICES["mit"].split())))
+    # The words of a notice, too far from each other to be one.
+    rows.append((1000, " ".join(f"{word} {text(rng, 30)}" for word in licenses.NOTICES["bsd"].split())))
+    for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        if r.doc_id == 1000:
+            assert (r.labels, r.score) == ("", 0.0)
+        else:
+            assert (labels + ["mit"] * 9)[r.doc_id // 100] in r.labels.split(",") and r.score == 1.0
+
+
 def test_shards_hold_the_mixture(spark, odd):
     rows = [(i, "big" if i % 3 else "small", str(i)) for i in range(3200)]
     got = sharding.interleave_shards(
