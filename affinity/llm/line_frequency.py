@@ -2,7 +2,8 @@
 
 Lines are compared after lower-casing and closing up white space.  A line that too
 many different texts of one host hold is boilerplate; a document that keeps too
-little without such lines is rejected.  Exact copies count as one text, so a
+little without such lines is rejected.  For short lines, which prose repeats by
+chance, the limit grows with the host; for longer ones it is fixed.  Exact copies count as one text, so a
 document is never rejected for having been copied.
 """
 
@@ -13,9 +14,11 @@ from pyspark.sql import functions as F
 
 from affinity.session import materialize
 
-#: A line is boilerplate in more than this share of a host's texts, and this many at least.
-MAX_SHARE = 0.05
+#: A line is boilerplate in more than this many of a host's texts.
 MIN_TEXTS = 20
+#: A line of fewer words than this must also be in more than this share of them.
+LONG_LINE_WORDS = 8
+MAX_SHARE = 0.05
 #: Share of a text's characters that must remain.
 LEAST_REMAINING = 0.5
 MIN_WORDS = 50
@@ -60,12 +63,12 @@ def _counted(docs: DataFrame) -> DataFrame:
 
 
 def boilerplate_lines(texts: DataFrame) -> DataFrame:
-    """``host, line``: normalised lines over the limit, from ``texts(host, lines)``."""
-    totals = texts.groupBy("host").agg(
-        F.greatest(F.count("*") * MAX_SHARE, F.lit(MIN_TEXTS)).alias("limit"))
+    """``host, line``: normalised lines over their limit, from ``texts(host, lines)``."""
+    totals = texts.groupBy("host").agg((F.count("*") * MAX_SHARE).alias("limit"))
     counts = texts.select("host", F.explode(F.array_distinct("lines.line")).alias("line")).groupBy(
         "host", "line").agg(F.count("*").alias("texts")).where(F.col("texts") > MIN_TEXTS)
-    return counts.join(totals, "host").where(F.col("texts") > F.col("limit")).select("host", "line")
+    long = F.col("line").bitwiseAND(F.lit(1)) == 1
+    return counts.join(totals, "host").where(long | (F.col("texts") > F.col("limit"))).select("host", "line")
 
 
 def apply_line_rules(docs: DataFrame) -> DataFrame:
@@ -78,9 +81,15 @@ def apply_line_rules(docs: DataFrame) -> DataFrame:
     windows.  Null and empty texts fail; a null source is a host of its own;
     repeated rows get the same verdict; other columns are ignored.
     """
+    def key(line: Column) -> Column:
+        # The low bit of a line's hash tells whether the line is a long one.
+        bare = F.btrim(line, F.lit(_SPACES))
+        long = F.size(F.split(bare, _GAP, LONG_LINE_WORDS)) == LONG_LINE_WORDS
+        return F.xxhash64(F.lower(F.regexp_replace(bare, _GAP, " "))).bitwiseAND(
+            F.lit(-2)).bitwiseOR(long.cast("long"))
+
     line = F.transform("lines", lambda x, i: F.struct(
-        i.alias("number"), F.char_length(x).alias("size"),
-        F.xxhash64(F.lower(F.regexp_replace(F.btrim(x, F.lit(_SPACES)), _GAP, " "))).alias("line")))
+        i.alias("number"), F.char_length(x).alias("size"), key(x).alias("line")))
     counted = materialize(_counted(docs).select(
         "doc_id", F.xxhash64(F.coalesce("source", F.lit("")), F.col("source").isNull()).alias("host"),
         F.xxhash64("text").alias("text_key"), "n_words", "word_chars", "n_symbols", "n_dup_lines",

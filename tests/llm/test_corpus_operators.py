@@ -139,6 +139,18 @@ def test_line_rules_equal_a_plain_count(spark, odd):
     assert not got[99].kept and got[100].removed_lines == [] and got[100].kept
 
 
+def test_long_shared_lines_are_removed_from_hosts_of_any_size(spark):
+    rng = random.Random(4)
+    passage, short = text(rng, 60), "Read more on our partner pages"
+    rows = [(i, "h", text(rng, 120) + (f"\n{passage}\n{short}" if i < 21 else "")) for i in range(600)]
+    rows.append((999, "h", text(rng, 20) + "\n" + passage.upper().replace(" ", "  ")))
+    got = {r.doc_id: r for r in line_frequency.apply_line_rules(
+        spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()}
+    assert all(got[i].removed_lines == [1] and got[i].kept for i in range(21))
+    assert got[999].removed_lines == [1] and not got[999].kept and not got[999].base_failed
+    assert all(got[i].removed_lines == [] for i in range(21, 600))
+
+
 def test_licenses(spark, odd):
     rows = [(1, "Used UNDER the\nMIT license. cc-by-nc cc by nc"),
             (2, "x\nThis work is licensed under the GNU General Public License, version 3."),
