@@ -52,11 +52,15 @@ def _orders(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 
 class _Shard:
-    """Vectors of one shard with their inverted pivot files."""
+    """The distinct vectors of one shard, the ids of each, and their inverted pivot files."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray):
-        order = np.argsort(ids, kind="stable")
-        self.ids, self.vectors = ids[order], vectors[order]
+        copies: dict[bytes, list[int]] = {}
+        for row in np.argsort(ids, kind="stable"):
+            copies.setdefault((vectors[row] + 0.0).tobytes(), []).append(row)  # -0.0 equals 0.0
+        self.rows = len(ids)
+        self.ids = [ids[rows] for rows in copies.values()]
+        self.vectors = vectors[[rows[0] for rows in copies.values()]]
         self.places = _orders(self.vectors, pivots)
         self.files = [np.flatnonzero(self.places[:, p] < POSTED) for p in range(len(pivots))]
 
@@ -64,16 +68,21 @@ class _Shard:
                 k: int) -> tuple[np.ndarray, np.ndarray]:
         opened = np.flatnonzero(places < OPENED)
         found = np.unique(np.concatenate([self.files[p] for p in opened]))
-        found = found[self.ids[found] != query]
-        keep = max(_LEAST_MEASURED, k, int(MEASURED_SHARE * len(self.ids)))
-        if len(found) < min(keep, len(self.ids)):  # too few files in common
-            found = np.flatnonzero(self.ids != query)
+        # One more than asked for, here and below, as the query may find itself.
+        keep = max(_LEAST_MEASURED, k, int(MEASURED_SHARE * self.rows)) + 1
+        if len(found) < min(keep, len(self.vectors)):  # too few files in common
+            found = np.arange(len(self.vectors))
         if len(found) > keep:
-            footrule = np.abs(self.places[found] - places).sum(axis=1, dtype=np.int32)
-            found = np.sort(found[np.argpartition(footrule, keep - 1)[:keep]])
+            footrule = np.abs(self.places[found] - places).sum(axis=1, dtype=np.int64)
+            # Vectors stand in the order of their smallest ids, which decide between equal footrules.
+            found = np.sort(found[np.argpartition(footrule * len(self.vectors) + found, keep - 1)[:keep]])
         distance = np.sqrt(((self.vectors[found] - vector) ** 2).sum(axis=1))
-        best = np.argsort(distance, kind="stable")[:k]
-        return self.ids[found[best]], distance[best]
+        best = np.argsort(distance, kind="stable")[:k + 1]
+        copies = [self.ids[v][:k + 1] for v in found[best]]
+        ids, distance = np.concatenate(copies), np.repeat(distance[best], [len(c) for c in copies])
+        order = np.lexsort((ids, distance))
+        order = order[ids[order] != query][:k]
+        return ids[order], distance[order]
 
 
 def nearest_neighbours(table: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -87,8 +96,11 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, k: int = 10) -> Dat
     """
     vectors = materialize(usable_vectors(table).dropDuplicates(["vec_id"]))
     total = vectors.count()
-    pivots = np.array([r["vector"] for r in vectors.orderBy(
-        F.xxhash64(F.lit(3), "vec_id")).limit(PIVOTS).collect()])
+    # Copies of one vector would make equal pivots, which tell nothing apart.
+    draw = F.xxhash64(F.lit(3), "vec_id")
+    drawn = [r["draw"] for r in vectors.groupBy(F.xxhash64("vector")).agg(
+        F.min(draw).alias("draw")).orderBy("draw").limit(PIVOTS).collect()]
+    pivots = np.array([r["vector"] for r in vectors.where(draw.isin(drawn)).orderBy(draw).collect()])
     shards = total // _SHARD_ROWS + 1
     index = vectors.select(
         F.pmod(F.xxhash64(F.lit(4), "vec_id"), F.lit(shards)).cast("int").alias("shard"),

@@ -218,6 +218,23 @@ def test_nearest_neighbours_recall_and_odd_vectors(spark):
     assert hits >= 0.9 * 150 and len(got) == 150
 
 
+def test_copies_of_a_vector_are_found_by_smallest_id(spark):
+    vectors = np.random.default_rng(6).normal(size=(4000, 16))
+    vectors[1::3] = vectors[1]
+    table = spark.createDataFrame(
+        [(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = permutation_index.nearest_neighbours(table, table.where("vec_id in (4, 3001) or vec_id % 300 = 0")).collect()
+    found = {q: [r.vec_id for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == q]
+             for q in (4, 3001, *range(0, 4000, 300))}
+    assert (found.pop(4), found.pop(3001)) == ([1, *range(7, 34, 3)], list(range(1, 31, 3)))
+    hits = 0
+    for q, ids in found.items():
+        distance = np.sqrt(((vectors - vectors[q]) ** 2).sum(axis=1))
+        distance[q] = np.inf
+        hits += len(set(np.argsort(distance, kind="stable")[:10]) & set(ids))
+    assert hits >= 0.9 * 10 * len(found)
+
+
 def test_languages_and_toxicity_on_held_out_rows(spark, odd):
     rng = random.Random(1)
     other = [w[::-1] for w in WORDS]
