@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from affinity.llm.components import connected_components
-from affinity.llm.words import mix, word_hashes
+from affinity.llm.grouped import frames, overlaps, spanning_pairs, whole_groups
+from affinity.llm.words import mix, shingles
 from affinity.session import materialize
 
 SHINGLE_WORDS = 5
@@ -38,24 +39,6 @@ _rng = np.random.default_rng(77)
 _FACTORS = _rng.integers(1, 1 << 63, _VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def shingles(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first text, distinct shingle hashes, number per text) for runs of texts.
-
-    A text of one to four words has one shingle, one without words has none.
-    """
-    for first, words, sizes in word_hashes(texts):
-        found, at = [], 0
-        for n in sizes:
-            own = words[at:at + n]
-            at += n
-            width = min(SHINGLE_WORDS, n)
-            rolled = np.full(max(0, n - width + 1) if n else 0, width, np.uint64)
-            for k in range(width):
-                rolled = rolled * np.uint64(0x100000001B3) + own[k:k + len(rolled)]
-            found.append(np.unique(mix(rolled)))
-        yield first, np.concatenate(found), np.array([len(f) for f in found])
-
-
 def least_matches(threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> dict[int, int]:
     """After n compared values, the fewest matches that keep a pair.
 
@@ -106,7 +89,7 @@ def _fingerprints(docs: DataFrame) -> DataFrame:
     """
     def fingerprint(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for first, found, sizes in shingles(list(batch["text"])):
+            for first, found, sizes in shingles(list(batch["text"]), SHINGLE_WORDS):
                 out = batch[["doc_id", "text_key"]][first:first + len(sizes)].reset_index(drop=True)
                 rows = np.flatnonzero(sizes)
                 starts = (np.cumsum(sizes) - sizes)[rows]
@@ -138,39 +121,6 @@ def _in_blocks(rows: DataFrame, group: str, member: str, block_rows: int) -> Dat
             .withColumn("high", F.greatest("block", "_other")).drop("_other", "blocks"))
 
 
-def _whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
-    """Each group of equal ``keys`` as one frame; the batches come sorted by them."""
-    held: list[pd.DataFrame] = []
-    for batch in batches:
-        if not len(batch):
-            continue
-        values = batch[keys].to_numpy()
-        cuts = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
-        if held and (held[-1][keys].to_numpy()[-1] != values[0]).any():
-            yield pd.concat(held) if len(held) > 1 else held[0]
-            held = []
-        start = 0
-        for cut in cuts:
-            held.append(batch[start:cut])
-            yield pd.concat(held) if len(held) > 1 else held[0]
-            held, start = [], cut
-        held.append(batch[start:])
-    if held:
-        yield pd.concat(held) if len(held) > 1 else held[0]
-
-
-def _frames(rows: Iterator[tuple[np.ndarray, ...]], names: list[str]) -> Iterator[pd.DataFrame]:
-    """Column arrays gathered into frames of some thousand rows."""
-    held: list[tuple[np.ndarray, ...]] = []
-    for row in rows:
-        held.append(row)
-        if len(held) >= 2000:
-            yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*held)))))
-            held = []
-    if held:
-        yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*held)))))
-
-
 def _candidate_links(entries: DataFrame) -> DataFrame:
     """``a, b``: pairs of entries that may reach the threshold, enough to connect each group."""
     fewest = least_matches()
@@ -186,13 +136,13 @@ def _candidate_links(entries: DataFrame) -> DataFrame:
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def links() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            for group in _whole_groups(batches, ["bucket", "low", "high"]):
+            for group in whole_groups(batches, ["bucket", "low", "high"]):
                 if len(group) > 1:
                     values = np.frombuffer(b"".join(group["minhash"]), np.uint16)
                     entry = group["entry"].to_numpy()
                     for one, others in _spanning_links(values.reshape(len(group), -1), fewest):
                         yield np.full(len(others), entry[one]), entry[others]
-        yield from _frames(links(), ["a", "b"])
+        yield from frames(links(), ["a", "b"])
 
     postings = entries.select("entry", "minhash").mapInPandas(bands, "bucket long, entry long")
     shared = _in_blocks(postings, "bucket", "entry", _CANDIDATE_BLOCK).drop("block")
@@ -202,26 +152,6 @@ def _candidate_links(entries: DataFrame) -> DataFrame:
             .mapInPandas(compare, "a long, b long"))
 
 
-def _overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Shared shingles of every left with every right set, counted exactly."""
-    rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    codes, distinct = pd.factorize(np.concatenate(sets))
-    often = np.bincount(codes, minlength=len(distinct)) > 1
-    column = np.cumsum(often) - 1
-    keep = often[codes]
-    rows, columns = rows[keep], column[codes[keep]]
-    order = np.argsort(columns, kind="stable")
-    rows, columns = rows[order], columns[order]
-    shared = np.zeros((len(left), len(right)), np.float64)
-    width = 4096
-    for start in range(0, int(often.sum()), width):
-        a, b = np.searchsorted(columns, [start, start + width])
-        part = np.zeros((len(sets), width), np.float32)
-        part[rows[a:b], columns[a:b] - start] = 1
-        shared += part[left] @ part[right].T
-    return shared
-
-
 def _verified(members: DataFrame) -> DataFrame:
     """For ``members(component, entry, copies, text)``: links and their number, exactly.
 
@@ -229,10 +159,10 @@ def _verified(members: DataFrame) -> DataFrame:
     """
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def results() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-            for group in _whole_groups(batches, ["component", "low", "high"]):
+            for group in whole_groups(batches, ["component", "low", "high"]):
                 entry, copies = group["entry"].to_numpy(), group["copies"].to_numpy()
                 sets = []
-                for _, found, sizes in shingles(list(group["text"])):
+                for _, found, sizes in shingles(list(group["text"]), SHINGLE_WORDS):
                     sets += np.split(found, np.cumsum(sizes)[:-1])
                 block = group["block"].to_numpy()
                 left = np.flatnonzero(block == group["low"].iloc[0])
@@ -240,15 +170,15 @@ def _verified(members: DataFrame) -> DataFrame:
                 if not len(left) or not len(right):
                     continue
                 n = np.array([len(s) for s in sets], float)
-                both = _overlaps(sets, left, right)
+                both = overlaps(sets, left, right)
                 linked = both >= THRESHOLD * (n[left][:, None] + n[right][None] - both) - 1e-9
                 linked &= entry[left][:, None] != entry[right][None]
                 yield entry[left], entry[left], linked @ copies[right]
                 if group["low"].iloc[0] != group["high"].iloc[0]:
                     yield entry[right], entry[right], copies[left] @ linked
-                for a, b in _spanning_pairs(linked, left, right):
+                for a, b in spanning_pairs(linked, left, right):
                     yield entry[a], entry[b], np.full(len(a), -1)
-        yield from _frames(results(), ["a", "b", "n"])
+        yield from frames(results(), ["a", "b", "n"])
 
     return (_in_blocks(members, "component", "entry", _VERIFY_BLOCK)
             .repartition("component", "low", "high")
@@ -257,27 +187,6 @@ def _verified(members: DataFrame) -> DataFrame:
             .mapInPandas(verify, "a long, b long, n long"))
 
 
-def _spanning_pairs(linked: np.ndarray, left: np.ndarray,
-                    right: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Links that connect all that ``linked`` connects: one per text at most."""
-    free_left, free_right = np.ones(len(left), bool), np.ones(len(right), bool)
-    for start in range(len(left)):
-        frontier = [start] if free_left[start] else []
-        free_left[start] = False
-        while frontier:
-            one = frontier.pop()
-            new = np.flatnonzero(linked[one] & free_right)
-            free_right[new] = False
-            if len(new):
-                yield np.full(len(new), left[one]), right[new]
-                for other in new:
-                    more = np.flatnonzero(linked[:, other] & free_left)
-                    free_left[more] = False
-                    frontier.extend(more)
-                    if len(more):
-                        yield left[more], np.full(len(more), right[other])
-
-
 def jaccard_join(docs: DataFrame) -> DataFrame:
     """``doc_id, class_id, copy_id, n_links`` for every row of ``docs(doc_id, text)``.
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from affinity.llm import (byte_bpe, jaccard_join, language_id, licenses, line_frequency, packing,
-                          permutation_index, sharding, toxicity, url_rules)
+from affinity.llm import (byte_bpe, jaccard_join, language_id, licenses, line_frequency, odd_sketches,
+                          packing, permutation_index, sharding, toxicity, url_rules)
 
 #: Which parts of the example sites a crawl may keep.
 SITE_RULES = [
@@ -60,6 +60,11 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join.jaccard_join(_table(spark, data_dir, "documents"))
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document, linked where 85 % of the word shingles are shared."""
+    return odd_sketches.near_duplicate_groups(_table(spark, data_dir, "documents"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in training sequences of 1024 tokens."""
     return packing.pack_documents(_table(spark, data_dir, "documents"))

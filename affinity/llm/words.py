@@ -1,7 +1,8 @@
 """Vectorised word hashes of whole texts, shared by the models that count words.
 
 A word is a run of ASCII letters and digits and of non-ASCII characters, after
-lower-casing.  Each word becomes one 64-bit hash; texts are worked through in
+lower-casing; or, where ``spaced`` is set, whatever ASCII white space separates, with
+only A to Z in lower case.  Each word becomes one 64-bit hash; texts are worked through in
 blocks of about a megabyte, so memory does not follow the batch or the longest
 text.
 """
@@ -16,6 +17,7 @@ BLOCK_CHARS = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _WORD_BYTE = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+_SPACED_BYTE = np.array([not bytes([b]).isspace() for b in range(256)])
 _powers = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
 
 
@@ -58,11 +60,12 @@ def parts(text: str) -> Iterator[str]:
     yield text[start:]
 
 
-def _block_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    data = [p.lower().encode("utf-8", "replace") for p in texts]
+def _block_hashes(texts: list[str], spaced: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    data = [p.encode("utf-8", "replace").lower() if spaced else p.lower().encode("utf-8", "replace")
+            for p in texts]
     begins = np.cumsum([0] + [len(d) + 1 for d in data])[:-1]
     buf = np.frombuffer(b" ".join(data) + b" ", np.uint8)
-    inside = _WORD_BYTE[buf]
+    inside = (_SPACED_BYTE if spaced else _WORD_BYTE)[buf]
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     if inside[0]:
         edges = np.concatenate([[0], edges])
@@ -73,14 +76,35 @@ def _block_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.diff(np.searchsorted(starts, np.append(begins, len(buf))))
 
 
-def word_hashes(texts: Sequence[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def word_hashes(texts: Sequence[str | None],
+                spaced: bool = False) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first text, word hashes in order, words per text) for runs of whole texts.
 
     Null counts as empty.  Every text lies in exactly one run.
     """
     for first, run in runs(texts):
         if len(run) == 1:
-            hashes = np.concatenate([_block_hashes([p])[0] for p in parts(run[0])])
+            hashes = np.concatenate([_block_hashes([p], spaced)[0] for p in parts(run[0])])
             yield first, hashes, np.array([len(hashes)])
         else:
-            yield first, *_block_hashes(run)
+            yield first, *_block_hashes(run, spaced)
+
+
+def shingles(texts: Sequence[str | None], width: int,
+             spaced: bool = False) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first text, distinct shingle hashes, number per text) for runs of texts.
+
+    A shingle is ``width`` words in a row.  A text of fewer words has one shingle, one
+    without words has none.
+    """
+    for first, words, sizes in word_hashes(texts, spaced):
+        found, at = [], 0
+        for n in sizes:
+            own = words[at:at + n]
+            at += n
+            words_each = min(width, n)
+            rolled = np.full(n - words_each + 1 if n else 0, words_each, np.uint64)
+            for k in range(words_each):
+                rolled = rolled * np.uint64(0x100000001B3) + own[k:k + len(rolled)]
+            found.append(np.unique(mix(rolled)))
+        yield first, np.concatenate(found), np.array([len(f) for f in found])
