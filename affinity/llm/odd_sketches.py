@@ -4,11 +4,13 @@
    bands, and an odd sketch: a bitmap in which every sample flips one bit.  Where two
    entries share most samples, the flips cancel out, so the population count of the two
    bitmaps' XOR tells a high similarity precisely.
-2. Entries that share a band stand in one bucket.  The first of a bucket becomes a
-   centre: all that its sketch calls similar, even loosely, are its neighbours, and
-   those it calls very similar leave the bucket; then the next one does the same.  Two
-   linked entries are always neighbours of one centre, or one is the other's centre:
-   their distances to it differ by at most the small distance between them.
+2. Entries that share a band stand in one bucket.  Whichever shares the most bands with
+   others, as the original of many copies does, becomes a centre: all that its sketch
+   calls similar, even loosely, are its neighbours, and those it calls rather similar
+   leave the bucket; then the next one does the same.  Two linked entries are always
+   neighbours of one centre, or one is the other's centre: their distances to it
+   differ by at most the small distance between them.  A centre that would take few
+   with it leaves alone, and has only those as neighbours that may be linked to it.
 3. Neighbours are compared with their centre on the full sets.  Only those that are not
    linked to it are then compared with its other neighbours, by what each set has and the
    centre's lacks, or the reverse: for near duplicates, a few shingles.
@@ -51,8 +53,10 @@ def expected_bits(similarity: float) -> int:
     return round(SKETCH_BITS / 2 * (1 - np.exp(-2 * flips / SKETCH_BITS)))
 
 
-#: Sketches this near are taken off the bucket; up to LOOSE, they are neighbours.
-TIGHT, LOOSE = expected_bits(0.85), expected_bits(0.45)
+#: Entries this near to a centre leave the bucket; up to LOOSE, they are its neighbours.
+TIGHT, LOOSE = expected_bits(0.75), expected_bits(0.4)
+#: Linked entries are hardly ever further apart than this.
+DIRECT = expected_bits(0.7)
 
 
 def sketches(samples: np.ndarray) -> np.ndarray:
@@ -101,47 +105,60 @@ def _apart(a: Column, b: Column) -> Column:
                        F.lit(0), lambda total, n: total + n)
 
 
+def _centre(apart: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which entries are neighbours of the first one, and which stay in its bucket."""
+    near, leaving = apart <= LOOSE, apart <= TIGHT
+    if 2 * leaving.sum() < near.sum():
+        near, leaving = apart <= DIRECT, np.zeros(len(apart), bool)
+    near[0], leaving[0] = False, True
+    return near, ~leaving
+
+
+def _first_centres(large: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(centre, entry) for the first centre of each bucket, and the rows that stay, in blocks."""
+    first = large.groupBy("bucket").agg(F.min(F.struct("rank", "entry", "sketch")).alias("first"))
+    measured = materialize(large.join(first, "bucket").withColumn(
+        "apart", _apart(F.col("sketch"), F.col("first.sketch"))).where("entry <> first.entry"))
+    left = measured.where(F.col("apart") > TIGHT).drop("first", "apart", "size")
+    blocks = left.groupBy("bucket").agg(F.ceil(F.count("*") / LARGEST_BUCKET).cast("int").alias("blocks"))
+    split = (left.join(blocks, "bucket")
+             .withColumn("block", F.pmod(F.xxhash64(F.lit(9), "entry"), F.col("blocks")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
+    return measured.where(F.col("apart") <= LOOSE).select(F.col("first.entry").alias("centre"), "entry"), split
+
+
 def _neighbours(entries: DataFrame) -> DataFrame:
     """``centre, entry``: pairs that share a band and may be linked, or have a linked entry in common."""
     def centres(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def pairs() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            for group in whole_groups(batches, ["bucket"]):
-                if len(group) < 2:
-                    continue
-                entry = group["entry"].to_numpy()
+            for group in whole_groups(batches, ["bucket", "low", "high"]):
+                entry, block = group["entry"].to_numpy(), group["block"].to_numpy()
                 sketch = np.stack(group["sketch"].to_numpy()).view(np.uint64)
+                if group["low"].iloc[0] != group["high"].iloc[0]:
+                    right = block == group["high"].iloc[0]
+                    for i in np.flatnonzero(~right):
+                        near = right & (np.bitwise_count(sketch ^ sketch[i]).sum(axis=1) <= DIRECT)
+                        yield np.full(near.sum(), entry[i]), entry[near]
+                    continue
                 while len(entry) > 1:
-                    apart = np.bitwise_count(sketch ^ sketch[0]).sum(axis=1)
-                    near = entry[1:][apart[1:] <= LOOSE]
-                    if len(near):
-                        yield np.full(len(near), entry[0]), near
-                    stay = apart > TIGHT
+                    near, stay = _centre(np.bitwise_count(sketch ^ sketch[0]).sum(axis=1))
+                    yield np.full(near.sum(), entry[0]), entry[near]
                     entry, sketch = entry[stay], sketch[stay]
         yield from frames(pairs(), ["centre", "entry"])
 
     postings = entries.select("entry", F.explode("bands").alias("bucket"))
-    shared = postings.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    rest = postings.join(shared, "bucket").join(entries.select("entry", "sketch"), "entry")
-    found = []
-    while True:
-        rest = materialize(rest.select("bucket", "size", "entry", "sketch"))
-        large = rest.where(F.col("size") > LARGEST_BUCKET)
-        if large.isEmpty():
-            break
-        first = large.groupBy("bucket").agg(F.min(F.struct("entry", "sketch")).alias("first"))
-        measured = materialize(large.join(first, "bucket").withColumn(
-            "apart", _apart(F.col("sketch"), F.col("first.sketch"))))
-        found.append(measured.where((F.col("apart") <= LOOSE) & (F.col("entry") != F.col("first.entry")))
-                     .select(F.col("first.entry").alias("centre"), "entry"))
-        left = measured.where((F.col("apart") > TIGHT) & (F.col("entry") != F.col("first.entry")))
-        sizes = left.groupBy("bucket").agg(F.count("*").alias("size"))
-        rest = rest.where(F.col("size") <= LARGEST_BUCKET).unionByName(
-            left.drop("size", "first", "apart").join(sizes, "bucket"))
-    in_tasks = (rest.select("bucket", "entry", "sketch").repartition("bucket")
-                .sortWithinPartitions("bucket", "entry").mapInPandas(centres, "centre long, entry long"))
-    for part in found:
-        in_tasks = in_tasks.union(part)
-    return in_tasks.distinct()
+    sizes = postings.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    shared = postings.join(sizes, "bucket")
+    ranks = shared.groupBy("entry").agg((-F.sum("size")).alias("rank"))
+    rows = materialize(shared.join(ranks.join(entries.select("entry", "sketch"), "entry"), "entry"))
+    near, split = _first_centres(rows.where(F.col("size") > LARGEST_BUCKET))
+    keys, columns = ["bucket", "low", "high"], ["block", "rank", "entry", "sketch"]
+    whole = rows.where(F.col("size") <= LARGEST_BUCKET).select(
+        "bucket", *(F.lit(0).alias(c) for c in ("low", "high", "block")), "rank", "entry", "sketch")
+    return (whole.unionByName(split.select(*keys, *columns)).repartition(*keys)
+            .sortWithinPartitions(*keys, "rank", "entry").select(*keys, *columns)
+            .mapInPandas(centres, "centre long, entry long").union(near).distinct())
 
 
 def _sets(docs: DataFrame, entries: DataFrame) -> DataFrame:
