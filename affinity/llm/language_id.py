@@ -20,8 +20,10 @@ from affinity.llm.words import parts, runs
 
 DIMENSIONS = 1024
 UNKNOWN = "und"
-#: Texts less like every language than this are noise.
+#: Texts less like every language than this are noise, if they have so many letters;
+#: a few words are too little to tell.
 LEAST_COSINE = 0.1
+JUDGED_LETTERS = 100
 _SYMBOLS = 1024
 _BLOCK_TEXTS = 256
 _is_letter = np.array([chr(c).isalpha() for c in range(0x110000)])
@@ -129,12 +131,20 @@ def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataF
 
 
 def drop_unknown_languages(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose text resembles a learned language."""
+    """The rows of ``docs``, with all their columns, whose text resembles a learned language.
+
+    A text of fewer than 100 letters stays if it has a letter.  Null and empty texts and
+    those without a letter go.  Repeated rows are judged one by one.
+    """
+    def stays(text: str | None, score: float) -> bool:
+        return score >= LEAST_COSINE or 0 < sum(map(str.isalpha, text or "")) < JUDGED_LETTERS
+
     at = docs.columns.index("text")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, score = best_languages(batch.column(at).to_pylist(), profiles)
-            yield batch.filter(pa.array(score >= LEAST_COSINE))
+            texts = batch.column(at).to_pylist()
+            _, scores = best_languages(texts, profiles)
+            yield batch.filter(pa.array(list(map(stays, texts, scores)), pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
