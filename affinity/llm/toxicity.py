@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -22,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from affinity.llm.words import runs
+
 #: Labelled rows of each class that the models are fitted on, and rows that set the threshold.
 MAX_PER_CLASS = 20_000
 MAX_CALIBRATION = 10_000
@@ -157,20 +160,19 @@ def word_ratios(words: Sequence[str], model: ToxicityModel) -> np.ndarray:
     return np.bincount(owner, total, len(words))
 
 
-def text_ratios(texts: Iterable[str | None], model: ToxicityModel, memory: dict[str, float]) -> np.ndarray:
+def text_ratios(texts: Sequence[str | None], model: ToxicityModel, memory: dict[str, float]) -> np.ndarray:
     """Log-likelihood ratio per word of each text; 0 for a text without words.
 
     ``memory`` keeps the ratios of words for the next call.
     """
     out = []
-    for text in texts:
-        words = _WORD.findall((text or "").lower())
-        if new := list(set(words) - memory.keys()):
-            if len(memory) > _HELD_WORDS:
-                memory.clear()
-                new = list(set(words))
-            memory.update(zip(new, word_ratios(new, model).tolist()))
-        out.append(sum(map(memory.__getitem__, words)) / max(len(words), 1))
+    for _, part in runs(texts):
+        found = [_WORD.findall(text.lower()) for text in part]
+        if len(memory) > _HELD_WORDS:
+            memory.clear()
+        new = [w for w in set(chain.from_iterable(found)) if w not in memory]
+        memory.update(zip(new, word_ratios(new, model).tolist()))
+        out += [sum(map(memory.__getitem__, words)) / max(len(words), 1) for words in found]
     return np.array(out, float)
 
 
@@ -241,7 +243,7 @@ def _ratios(docs: DataFrame, model: ToxicityModel, *keep: str) -> DataFrame:
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         memory: dict[str, float] = {}
         for batch in batches:
-            yield batch[list(keep)].assign(ratio=text_ratios(batch["text"], shared.value, memory))
+            yield batch[list(keep)].assign(ratio=text_ratios(list(batch["text"]), shared.value, memory))
 
     fields = ", ".join(f"`{c}` long" for c in keep)
     return docs.select(*(F.col(c).cast("long").alias(c) for c in keep), "text").mapInPandas(
@@ -251,9 +253,8 @@ def _ratios(docs: DataFrame, model: ToxicityModel, *keep: str) -> DataFrame:
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A calibrated model from ``docs(doc_id, text)`` and ``labels(doc_id, toxic)``.
 
-    The class models take equally many toxic and ordinary rows, up to MAX_PER_CLASS
-    each, and the threshold up to MAX_CALIBRATION others, chosen by a hash of
-    ``doc_id``; so the labels that are joined to the texts have a known size.  Where
+    The class models take up to MAX_PER_CLASS toxic and as many ordinary rows, and the
+    threshold up to MAX_CALIBRATION others, chosen by a hash of ``doc_id``; so the labels that are joined to the texts have a known size.  Where
     those others lack a class, the fitted rows set the threshold.  The shared counts
     cover every text.  Labels that are null or name no document teach nothing; without
     labels of both classes, the model calls no text toxic.
@@ -267,11 +268,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         return docs.select("doc_id", "text").where("text is not null").join(
             F.broadcast(chosen.dropDuplicates(["doc_id"])), "doc_id")
 
-    sizes = usable.where(~spare).groupBy("toxic").count().collect()
-    if len(sizes) < 2:
+    if usable.where(~spare).select("toxic").distinct().count() < 2:
         return ToxicityModel()
-    each = min(MAX_PER_CLASS, *(r["count"] for r in sizes))
-    toxic, ordinary = (usable.where(~spare & (F.col("toxic") == c)).orderBy(order).limit(each)
+    toxic, ordinary = (usable.where(~spare & (F.col("toxic") == c)).orderBy(order).limit(MAX_PER_CLASS)
                        for c in (1, 0))
     fitted = with_text(toxic.union(ordinary))
     model = fit_models(fitted, docs)
