@@ -27,6 +27,7 @@ from affinity.operators import reshape as Re
 from affinity.operators import vectorize as V
 from affinity.plans import build as B
 from affinity.plans import metadata as M
+from affinity.plans import personal as P
 from affinity.plans import recommend as R
 from affinity.sources import export as E
 from affinity.sources.raw import (ORDER_COLUMNS, TABLES, read_raw, read_sources, source_row_counts,
@@ -123,6 +124,18 @@ def recommend_for_all_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.recommend_for_all(B.ensure_model(spark, data_dir))
 
 
+def recommend_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every user, the 20 unrated titles most similar to those the user liked."""
+    return P.recommend_for_users(B.ensure_model(spark, data_dir), prepared(spark, data_dir).ratings)
+
+
+def backtest_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each signal, and all together, recommend the title a user liked last."""
+    rated = _sources(spark, data_dir).ratings.where(F.col("rating").isNotNull() & ~F.isnan("rating"))
+    times = rated.select("user_id", F.col("movie_id").alias("tmdb_id"), "rated_at")
+    return P.backtest(B.ensure_model(spark, data_dir), prepared(spark, data_dir).ratings, times)
+
+
 def seed_neighbors(spark: SparkSession, data_dir: str, movie_id: int = SEED) -> DataFrame:
     """Every stored edge touching one seed, with its stored and weighted score."""
     return R.seed_neighbors(B.ensure_model(spark, data_dir), movie_id)
