@@ -32,6 +32,7 @@ from affinity.plans import recommend as R
 from affinity.sources import export as E
 from affinity.sources.raw import (ORDER_COLUMNS, TABLES, read_raw, read_sources, source_row_counts,
                                   table_path)
+from affinity.streaming import pair_sums as Pairs
 from affinity.streaming import ratings as S
 
 SEED = 7
@@ -550,8 +551,9 @@ def wide_matrix_to_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streaming
 
-def _stream_dirs(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
-    root = B.stream_root(spark, data_dir, name)
+def _stream_dirs(spark: SparkSession, data_dir: str, name: str,
+                 tables: tuple[str, ...] = ("movie_ratings",)) -> tuple[str, str]:
+    root = B.stream_root(spark, data_dir, name, [table_path(data_dir, t) for t in tables])
     return f"{root}/output", f"{root}/checkpoint"
 
 
@@ -570,6 +572,17 @@ def stream_rating_edges(spark: SparkSession, data_dir: str) -> DataFrame:
                               out, ckpt)
 
 
+def stream_rating_edges_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the rating edges current, with the ratings that arrived since as a later
+    delivery; only pairs that share a user with a changed rating are formed again."""
+    t = prepared(spark, data_dir)
+    tables = ("movie_ratings", "movie_ratings_new")
+    out, ckpt = _stream_dirs(spark, data_dir, "rating_edges_incremental", tables)
+    later = table_path(data_dir, tables[1]).rsplit("/", 1)[1]
+    return Pairs.run_incremental_edges(spark, f"{table_path(data_dir, tables[0])},{later}", t.ids,
+                                       t.items, out, ckpt)
+
+
 def entry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship query: recommendations for title 7."""
     return recommend_similar(spark, data_dir, SEED)

@@ -144,27 +144,44 @@ def _code_version() -> str:
     return h.hexdigest()[:12]
 
 
-def _input_version(spark: SparkSession, data_dir: str) -> str:
-    """Names, sizes and times of the files in ``data_dir``: it changes with the input."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(data_dir)
-    files = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(folder, True)
+def _input_files(spark: SparkSession, path: str) -> list[str]:
+    """Name, size and time of every file under ``path``, or of the file it names."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = root.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(root, True)
     found = []
     while files.hasNext():
         status = files.next()
         found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
-    return "\n".join(sorted(found))
+    return sorted(found)
 
 
-def stream_root(spark: SparkSession, data_dir: str, name: str) -> str:
-    """The folder of a stream's progress and state; it stays when files are added."""
+def stream_root(spark: SparkSession, data_dir: str, name: str, inputs: list[str]) -> str:
+    """The folder of a stream's progress and state.
+
+    It stays while files are only added to ``inputs``.  Once a file that was there before
+    is replaced or gone, what the stream gathered no longer holds, and a fresh folder
+    starts it anew.
+    """
     key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
-    return f"{work_root(spark)}/streams/{key}/{name}"
+    base = f"{work_root(spark)}/streams/{key}/{name}"
+    files = {f for path in inputs for f in _input_files(spark, path)}
+    root = versions.latest(spark, base, "stream")
+    seen = {r.value for r in spark.read.text(f"{root}/files").collect()} if root else set()
+    if not root or not seen <= files:
+        version = versions.new_version()
+        root, seen = f"{base}/{version}", set()
+    if files - seen:
+        spark.createDataFrame([(f,) for f in sorted(files - seen)], "value string").coalesce(1) \
+            .write.mode("append").text(f"{root}/files")
+    if root != versions.latest(spark, base, "stream"):
+        versions.commit(spark, base, "stream", version, root)
+    return root
 
 
 def model_root(spark: SparkSession, data_dir: str, fmt: str = "parquet",
                variant: str = "default") -> str:
     """The folder holding the model runs built from ``data_dir`` as it is now."""
-    key = hashlib.sha1(f"{_input_version(spark, data_dir)}|{fmt}|{variant}|{_code_version()}"
+    key = hashlib.sha1(f"{chr(10).join(_input_files(spark, data_dir))}|{fmt}|{variant}|{_code_version()}"
                        .encode()).hexdigest()[:16]
     return f"{work_root(spark)}/models/{key}"
 

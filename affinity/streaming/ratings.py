@@ -31,7 +31,8 @@ def rating_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) ->
     """Rating events as a stream, oldest files first, with the declared schema.
 
     ``path`` is a folder of Parquet files or one Parquet file; a single file is
-    read through a one-name glob, with its folder as the stream's base path.
+    read through a one-name glob, with its folder as the stream's base path.  Several
+    files of one folder are named with commas between them.
     """
     reader = (spark.readStream.schema(SCHEMAS["movie_ratings"])
               .option("maxFilesPerTrigger", files_per_trigger).option("latestFirst", "false"))
@@ -59,33 +60,44 @@ COMPACT_EVERY = 16
 _STATE_SCHEMA = "user_id bigint, tmdb_id bigint, rating_sum double, rating_count bigint, batch long"
 
 
-def current_state(spark: SparkSession, out: str) -> DataFrame:
-    """Per (user_id, tmdb_id) the latest running sum and count, with its batch id."""
-    snap = versions.committed(spark, out, "snapshot")
-    parts, after = [], -1
-    if snap is not None:
-        row = snap.agg(F.max_by(F.struct("path", "key"), "version").alias("s")).first()["s"]
-        parts.append(spark.read.parquet(row["path"]))
-        after = row["key"]
-    marks = versions.committed(spark, out, "updates")
-    if marks is not None:
-        # A replayed batch may be committed twice with equal rows; read one copy each.
-        paths = [r["path"] for r in marks.where(F.col("key") > after).groupBy("key")
-                 .agg(F.min("path").alias("path")).collect()]
-        if paths:
-            parts.append(spark.read.parquet(*paths))
-    if not parts:
+def current_paths(spark: SparkSession, out: str, snapshot: str, updates: str,
+                  before: int | None = None) -> list[str]:
+    """The newest snapshot's path and those of the batches after it, up to ``before``.
+
+    A replayed batch may be committed twice with equal rows; one copy of each is named.
+    """
+    def marks(name: str) -> DataFrame | None:
+        found = versions.committed(spark, out, name)
+        return found if found is None or before is None else found.where(F.col("key") < before)
+
+    paths, after = [], -1
+    snaps, batches = marks(snapshot), marks(updates)
+    row = snaps and snaps.agg(F.max_by(F.struct("path", "key"), "version").alias("s")).first()["s"]
+    if row:
+        paths, after = [row["path"]], row["key"]
+    if batches is not None:
+        paths += [r["path"] for r in batches.where(F.col("key") > after).groupBy("key")
+                  .agg(F.min("path").alias("path")).collect()]
+    return paths
+
+
+def current_state(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    """Per (user_id, tmdb_id) the latest running sum and count, with its batch id.
+
+    With ``before``, as it was before that batch.
+    """
+    paths = current_paths(spark, out, "snapshot", "updates", before)
+    if not paths:
         return spark.createDataFrame([], _STATE_SCHEMA)
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    latest = rows.groupBy("user_id", "tmdb_id").agg(
+    latest = spark.read.schema(_STATE_SCHEMA).parquet(*paths).groupBy("user_id", "tmdb_id").agg(
         F.max_by(F.struct("rating_sum", "rating_count", "batch"), F.col("batch")).alias("s"))
     return latest.select("user_id", "tmdb_id", "s.rating_sum", "s.rating_count", "s.batch")
 
 
-def current_ratings(spark: SparkSession, out: str) -> DataFrame:
-    """The current (user_id, tmdb_id, rating) table."""
-    return current_state(spark, out).select(
-        "user_id", "tmdb_id", (F.col("rating_sum") / F.col("rating_count")).alias("rating"))
+def current_ratings(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    """The current (user_id, tmdb_id, rating, batch) table; batch is the last that changed it."""
+    return current_state(spark, out, before).select(
+        "user_id", "tmdb_id", (F.col("rating_sum") / F.col("rating_count")).alias("rating"), "batch")
 
 
 def compact(spark: SparkSession, out: str, batch_id: int) -> None:
@@ -133,7 +145,7 @@ def run_ratings_ingest(spark: SparkSession, ratings_path: str, titles: DataFrame
     query = (state.writeStream.outputMode("update").foreachBatch(handle)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return current_ratings(spark, out)
+    return current_ratings(spark, out).drop("batch")
 
 
 def run_rating_edges(spark: SparkSession, ratings_path: str, titles: DataFrame,
@@ -142,7 +154,7 @@ def run_rating_edges(spark: SparkSession, ratings_path: str, titles: DataFrame,
     """Keep ``<out>/ratings_sims`` current while rating events stream in."""
 
     def publish(batch_id: int) -> None:
-        edges = B.rating_edges(current_ratings(spark, out), items, config)
+        edges = B.rating_edges(current_ratings(spark, out).drop("batch"), items, config)
         version = versions.new_version()
         path = f"{out}/ratings_sims/{version}"
         edges.write.mode("errorifexists").parquet(path)
