@@ -26,6 +26,7 @@ LEAST_COSINE = 0.1
 JUDGED_LETTERS = 100
 _SYMBOLS = 1024
 _BLOCK_TEXTS = 256
+_BLOCK_TRIGRAMS = 1024
 _is_letter = np.array([chr(c).isalpha() for c in range(0x110000)])
 _letters = np.random.default_rng(20240607).choice(
     np.array([-1, 1], np.float32), (_SYMBOLS, DIMENSIONS))
@@ -55,13 +56,14 @@ def text_vectors(texts: list[str]) -> np.ndarray:
                 if not len(distinct):
                     continue
                 rows = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
-                counts = np.bincount(rows * len(distinct) + codes,
-                                     minlength=len(grams) * len(distinct))
-                vectors = _by_place[0][distinct >> 20] * _by_place[1][distinct >> 10 & 1023]
-                vectors *= _by_place[2][distinct & 1023]
+                counts = np.bincount(rows * len(distinct) + codes, minlength=len(grams) * len(distinct)
+                                     ).reshape(len(grams), -1).astype(np.float32)
                 at = first + start
-                out[at:at + len(grams)] += (
-                    counts.reshape(len(grams), -1).astype(np.float32) @ vectors)
+                for i in range(0, len(distinct), _BLOCK_TRIGRAMS):
+                    some = distinct[i:i + _BLOCK_TRIGRAMS]
+                    vectors = _by_place[0][some >> 20] * _by_place[1][some >> 10 & 1023]
+                    vectors *= _by_place[2][some & 1023]
+                    out[at:at + len(grams)] += counts[:, i:i + _BLOCK_TRIGRAMS] @ vectors
     return out
 
 

@@ -36,8 +36,9 @@ _WORD = re.compile(r"[^\W_]+")
 CONTEXT, SHARED = 4, 2
 #: Letters are told apart modulo this prime, so each takes 8 bits of a 64-bit code.
 _SYMBOLS = 251
-#: Words whose counts or ratios a task remembers.
+#: Words whose ratios a task remembers, and whose counts it gathers before handing them on.
 _HELD_WORDS = 200_000
+_COUNTED_WORDS = 40_000
 
 
 @dataclass(frozen=True)
@@ -193,7 +194,7 @@ def _letter_counts(docs: DataFrame, classes: Sequence[str], letters: int) -> Dat
         for batch in batches:
             for text, group in zip(batch["text"], batch["group"]):
                 held[group].update(set(_WORD.findall(text.lower())))
-                if sum(map(len, held)) > _HELD_WORDS:
+                if sum(map(len, held)) > _COUNTED_WORDS:
                     yield frame()
                     for c in held:
                         c.clear()
