@@ -25,11 +25,35 @@ _HEX_ESCAPE = r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})"
 
 # An escape that Python does not know stands for itself, with its backslash.
 _PLAIN_ESCAPE = r"""(?<!\\)((?:\\\\)*)\\([^\\'"abfnrtvxuUN0-7\n])"""
-# A whole cell: a list of flat dicts, a comma after the last item allowed.
+# An escape of eight hexadecimal digits that names a character, any other escape, or plain text.
+_LONG_ESCAPE = r"\\U(?:000[0-9a-fA-F]|0010)(?!(?<=0000)[dD][89a-fA-F])[0-9a-fA-F]{4}"
+_TEXT_PIECES = rf"(?s){_LONG_ESCAPE}|\\.|[^\\]++|\\"
+# A comma outside any quoted string that closes a list or a dict.
+_LAST_COMMA = (r"""\G((?:[^'",]++|'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+"|,(?!\s*+[\]}]))*+),""")
+
 _TEXT = r"""(?:'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+")"""
-_PAIR = rf"\s*+{_TEXT}\s*+:\s*+(?:{_TEXT}|None|True|False|[-+]?+[0-9.]++(?:[eE][-+]?+[0-9]++)?+)\s*+"
-_DICT = rf"\s*+\{{(?:{_PAIR}(?:,{_PAIR})*+,?+)?+\s*+\}}\s*+"
-_DICT_LIST = rf"(?s)^[ \t]*+\[(?:{_DICT}(?:,{_DICT})*+,?+)?+\s*+\]\s*+$"
+
+
+def _items(item: str, close: str) -> str:
+    """Items between commas up to the closing bracket; a comma after the last is allowed."""
+    return rf"(?:\s*+{item}\s*+(?:,|(?={close})))*+\s*+{close}"
+
+
+def _dict(value: str) -> str:
+    return r"\{" + _items(rf"{_TEXT}\s*+:\s*+{value}", r"\}")
+
+
+def _value(depth: int) -> str:
+    """A text, keyword or number, or a list or dict of such values up to ``depth`` levels deep."""
+    plain = rf"{_TEXT}|None|True|False|[-+]?+[0-9.]++(?:[eE][-+]?+[0-9]++)?+"
+    if depth == 0:
+        return f"(?:{plain})"
+    inner = _value(depth - 1)
+    return rf"(?:{plain}|\[{_items(inner, chr(92) + ']')}|{_dict(inner)})"
+
+
+# A whole cell: a list of dicts, whose values may be nested two levels deep.
+_DICT_LIST = rf"(?s)^[ \t]*+\[{_items(_dict(_value(2)), chr(92) + ']')}\s*+$"
 
 _JSON_OPTIONS = {
     "allowSingleQuotes": "true",
@@ -45,6 +69,14 @@ CREW_RECORD = StructType([StructField("name", StringType()), StructField("job",
 CAST_RECORD = MapType(StringType(), StringType())
 
 
+def _long_escapes(cell: Column) -> Column:
+    """Replace each escape of the form ``\\U0001F600`` by its character."""
+    pieces = F.regexp_extract_all(cell, F.lit(_TEXT_PIECES), F.lit(0))
+    return F.array_join(F.transform(pieces, lambda p: F.when(
+        p.rlike(f"^{_LONG_ESCAPE}$"), F.decode(F.unhex(F.substring(p, 3, 8)), "UTF-32"))
+        .otherwise(p)), "")
+
+
 def literal_to_json(cell: Column) -> Column:
     """Rewrite Python-literal text into JSON text, leaving string contents alone."""
     out = cell
@@ -52,7 +84,8 @@ def literal_to_json(cell: Column) -> Column:
         pattern = _KEYWORD_OUTSIDE_STRINGS.format(first=word[0], word=word)
         out = F.regexp_replace(out, pattern, "$1" + json_word)
     out = F.regexp_replace(out, _PLAIN_ESCAPE, r"$1\\\\$2")
-    out = F.regexp_replace(out, r",\s*\]\s*$", "]")
+    out = F.when(cell.rlike(r",\s*[\]}]"), F.regexp_replace(out, _LAST_COMMA, "$1")).otherwise(out)
+    out = F.when(cell.contains("\\U"), _long_escapes(out)).otherwise(out)
     return F.regexp_replace(out, _HEX_ESCAPE, r"$1\\u00$2")
 
 

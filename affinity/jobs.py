@@ -66,7 +66,7 @@ def item_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _text_edges(spark: SparkSession, data_dir: str, signal: str) -> DataFrame:
     t = prepared(spark, data_dir)
-    return B.text_edges(t.features, t.items, signal)
+    return B.text_edges(t.signal_features(signal), t.item_ids, signal)
 
 
 def genre_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,13 +87,13 @@ def content_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """ratings_sims: positive Pearson correlations with at least 7 co-raters."""
     t = prepared(spark, data_dir)
-    return B.rating_edges(t.ratings, t.items)
+    return B.rating_edges(t.ratings, t.item_ids)
 
 
 def rating_edges_linked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating edges with rating ids translated to title ids through the links table."""
     t = prepared(spark, data_dir, linked_ratings=True)
-    return B.rating_edges(t.ratings, t.items)
+    return B.rating_edges(t.ratings, t.item_ids)
 
 
 # ---------------------------------------------------------------- recommendations

@@ -219,19 +219,22 @@ def filter_catalog(catalog: DataFrame, links: DataFrame) -> DataFrame:
     return require_fields(deduped, ["vote_count", "vote_average", "title"])
 
 
+def title_texts(rows: DataFrame, stem: bool = True) -> DataFrame:
+    """Filtered catalogue rows with genre names and overview words decoded."""
+    words = overview_words(F.col("tagline"), F.col("overview"))
+    return rows.select(
+        "tmdb_id", "title", literal_names(F.col("genres")).alias("genres"),
+        (stem_tokens(words) if stem else words).alias("overview"),
+        "vote_count", "vote_average", *ORDER_COLUMNS)
+
+
 def clean_movies(catalog: DataFrame, links: DataFrame, stem: bool = True) -> DataFrame:
     """Cleaned catalogue rows: tmdb_id, title, genres, overview (stemmed words), imdb_score.
 
     The input order columns are kept for rules that pick a title's first row.
     """
-    rows = filter_catalog(catalog, links)
-    words = overview_words(F.col("tagline"), F.col("overview"))
-    if stem:
-        words = stem_tokens(words)
-    rows = rows.select(
-        "tmdb_id", "title", literal_names(F.col("genres")).alias("genres"),
-        words.alias("overview"), "vote_count", "vote_average", *ORDER_COLUMNS)
-    return weighted_rating(rows).drop("vote_count", "vote_average")
+    return weighted_rating(title_texts(filter_catalog(catalog, links), stem)) \
+        .drop("vote_count", "vote_average")
 
 
 def item_rows(movies: DataFrame, keywords: DataFrame) -> DataFrame:
@@ -244,6 +247,11 @@ def item_rows(movies: DataFrame, keywords: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- keywords
 
+def known_rows(rows: DataFrame, movies: DataFrame) -> DataFrame:
+    """``tmdb_id`` of every row of a keyword or credits table that names a known title."""
+    return restrict_to_keys(rows.select(F.col("id").alias("tmdb_id")), movies, "tmdb_id")
+
+
 def decoded_keywords(keywords: DataFrame, movies: DataFrame) -> DataFrame:
     """Keyword rows of known titles, names decoded; repeated rows stay."""
     kept = restrict_to_keys(keywords.withColumnRenamed("id", "tmdb_id"), movies, "tmdb_id")

@@ -35,6 +35,16 @@ from affinity.sources import versions
 from affinity.sources.raw import Sources, read_sources
 
 
+# The feature columns that each text signal's documents are made of.
+SIGNAL_COLUMNS = {"genres": ("genres",), "crew": ("director", "actors"),
+                  "content": ("keywords", "overview")}
+
+
+def _only(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """``tmdb_id`` and those of ``columns`` that ``df`` has."""
+    return df.select("tmdb_id", *[c for c in columns if c in df.columns])
+
+
 class CleanTables:
     """The cleaned inputs of the similarity signals, from the raw tables as they are now.
 
@@ -73,6 +83,28 @@ class CleanTables:
     def features(self) -> DataFrame:
         return materialize(C.merge_features(self.movies, self.keywords, self.credits))
 
+    def signal_features(self, signal: str) -> DataFrame:
+        """The feature rows with only the columns that one text signal reads.
+
+        The other tables still decide which rows there are and how often, but their texts
+        are neither decoded nor stemmed.
+        """
+        s = self._sources
+        movies = C.title_texts(C.filter_catalog(s.catalog, s.links), stem=signal == "content")
+        keywords = self.keywords if signal == "content" else C.known_rows(s.keywords, self.ids)
+        credits = self.credits if signal == "crew" else C.known_rows(s.credits, self.ids)
+        columns = SIGNAL_COLUMNS[signal]
+        rows = C.attach_optional(
+            C.attach_required(_only(movies, columns), _only(keywords, columns)),
+            _only(credits, columns), list_columns=[c for c in columns if c in credits.columns])
+        return materialize(rows)
+
+    @cached_property
+    def item_ids(self) -> DataFrame:
+        """``tmdb_id`` of the item table, which needs no texts and no scores."""
+        known = C.known_rows(self._sources.keywords, self.ids)
+        return materialize(C.restrict_to_keys(self.ids, known, "tmdb_id").distinct())
+
     @cached_property
     def items(self) -> DataFrame:
         s = self._sources

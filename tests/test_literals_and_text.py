@@ -19,6 +19,12 @@ CELLS = [
     (r"[{'name': 'a\xa0b'}]", ["a\xa0b"]),
     (r"[{'name': 'it\'s', 'flag': True, 'other': False}]", ["it's"]),
     ("[{'id': 3}, {'name': 'c'}]", ["c"]),
+    ("[{'name': 'A',}, {'name': 'b,]',},]", ["A", "b,]"]),
+    (r"[{'name': '\U0001F600 \\U0001F600'}]", ["\U0001F600 \\U0001F600"]),
+    ("[{'name': 'A', 'ids': [1, 2], 'of': {'k': ['v', None,]}}, {'name': 'B'}]", ["A", "B"]),
+    ("[{'name': 'A', 'ids': [1, 2}]", []),
+    ("[{'name': 'A'} {'name': 'B'}]", []),
+    ("[{'name': 'A'},,]", []),
     ("[]", []),
     ("{'name': 'solo'}", []),
     ("junk", []),
