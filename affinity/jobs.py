@@ -26,12 +26,15 @@ from affinity.operators import cleaning as C
 from affinity.operators import reshape as Re
 from affinity.operators import vectorize as V
 from affinity.plans import build as B
+from affinity.plans import charts as Ch
 from affinity.plans import metadata as M
 from affinity.plans import personal as P
 from affinity.plans import recommend as R
+from affinity.plans import refresh as Rf
+from affinity.session import materialize
 from affinity.sources import export as E
-from affinity.sources.raw import (ORDER_COLUMNS, TABLES, read_raw, read_sources, source_row_counts,
-                                  table_path)
+from affinity.sources.raw import (ORDER_COLUMNS, TABLES, read_later, read_raw, read_sources,
+                                  source_row_counts, table_path)
 from affinity.streaming import pair_sums as Pairs
 from affinity.streaming import ratings as S
 
@@ -56,6 +59,13 @@ def build_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.model_edges(model)
 
 
+def build_model_from_csv(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """The whole build from the public dataset's five CSV files, and all final edges."""
+    model = B.build_model(spark, read_sources(spark, csv_dir, fmt="csv"),
+                          B.model_root(spark, csv_dir, "csv"))
+    return B.model_edges(model)
+
+
 def item_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """movies_metadata: one row per surviving title with its title and imdb_score."""
     src = _sources(spark, data_dir)
@@ -549,6 +559,51 @@ def wide_matrix_to_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return Re.matrix_to_pairs(wide, "movie1_id")
 
 
+def rating_matrix_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user x title rating matrix as sparse blocks of 1,000 by 1,000 cells, for numeric
+    work on any number of titles (``reshape.from_blocks`` gives the ratings back)."""
+    ratings = prepared(spark, data_dir).ratings
+    return Re.to_blocks(ratings, "user_id", "tmdb_id", "rating")
+
+
+# ---------------------------------------------------------------- refreshes
+
+def content_edges_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The content edges after titles got new texts; only pairs with such a title are scored."""
+    t = prepared(spark, data_dir)
+    names = C.decoded_keywords(_sources(spark, data_dir).keywords, t.ids)
+    texts = Rf.updated_texts(read_later(spark, data_dir, "movie_text_updates"),
+                             C.element_frequencies(names, "keywords"))
+    edges = Rf.refresh_content_edges(t.signal_features("content"), t.item_ids, texts)
+    return Rf.publish(spark, edges, f"{B.model_root(spark, data_dir)}/refreshed",
+                      EDGE_TABLES["content"])
+
+
+def refresh_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edges that differ once new ratings and texts are in, applied to the published ones."""
+    root = B.model_root(spark, data_dir)
+    old = B.model_edges(B.ensure_model(spark, data_dir))
+    sources = Rf.updated_sources(_sources(spark, data_dir),
+                                 read_later(spark, data_dir, "movie_ratings_new"),
+                                 read_later(spark, data_dir, "movie_text_updates"))
+    new = B.model_edges(B.build_model(spark, sources, f"{root}/updated"))
+    current = Rf.published(spark, f"{root}/refreshed", "edges")
+    changes = materialize(Rf.edge_changes(old, new))
+    Rf.publish(spark, Rf.apply_changes(old if current is None else current, changes),
+               f"{root}/refreshed", "edges")
+    return changes
+
+
+# ---------------------------------------------------------------- charts
+
+def genre_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best-rated titles of every genre, for visitors without a seed title."""
+    t = prepared(spark, data_dir)
+    src = _sources(spark, data_dir)
+    titles = C.weighted_rating(C.filter_catalog(src.catalog, src.links))
+    return Ch.genre_charts(titles, C.known_rows(src.keywords, t.ids))
+
+
 # ---------------------------------------------------------------- streaming
 
 def _stream_dirs(spark: SparkSession, data_dir: str, name: str,

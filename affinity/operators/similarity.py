@@ -40,6 +40,24 @@ def blocked_self_pairs(postings: DataFrame, group: str, member: str, values: lis
             .drop(group, "_bl", "_br"))
 
 
+def blocked_pairs(left: DataFrame, right: DataFrame, group: str, member: str, values: list[str],
+                  size: Column, block_rows: int = DEFAULT_CONFIG.block_rows) -> DataFrame:
+    """All pairs of a ``left`` member ``a`` and a ``right`` member ``b`` that share a group.
+
+    Like :func:`blocked_self_pairs`, but of two tables: no pair within ``right`` is formed.
+    ``size`` must be equal for all of a group's rows in both tables.
+    """
+    nb = F.greatest(F.lit(1), F.ceil(size / F.lit(float(block_rows)))).cast("int")
+    own = F.pmod(F.xxhash64(F.col(member)), nb.cast("long")).cast("int")
+    every = F.explode(F.sequence(F.lit(0), nb - 1))
+
+    def side(df: DataFrame, name: str, row_block: Column, col_block: Column) -> DataFrame:
+        return df.select(group, row_block.alias("_bl"), col_block.alias("_br"),
+                         F.col(member).alias(name), *[F.col(v).alias(f"{v}_{name}") for v in values])
+    return (side(left, "a", own, every).join(side(right, "b", every, own), [group, "_bl", "_br"])
+            .drop(group, "_bl", "_br"))
+
+
 def document_pairs(vectors: Vectors, min_score: float | None,
                    block_rows: int = DEFAULT_CONFIG.block_rows) -> DataFrame:
     """Cosine of distinct document pairs (da <= db), including each document with itself.

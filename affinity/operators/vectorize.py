@@ -72,6 +72,25 @@ def _floor(min_df: int | float, n: Column) -> Column:
     return F.lit(float(min_df)) * n
 
 
+def _unit_weights(tf: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """doc, term, n_docs, weight: tf times idf, each document at length 1."""
+    raw = tf.join(vocabulary, "term").select("doc", "term", "n_docs",
+                                             (F.col("tf") * F.col("idf")).alias("w"))
+    norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("doc")))
+    return raw.select("doc", "term", "n_docs", (F.col("w") / norm).alias("weight"))
+
+
+def weigh_with(vocabulary: DataFrame, rows: DataFrame, ngram_max: int = 1,
+               stop_words: Iterable[str] | None = ENGLISH_STOP_WORDS) -> tuple[DataFrame, DataFrame]:
+    """Weights and members of new (tmdb_id, document) rows with the terms and idf of an
+    existing vocabulary; terms that it lacks are left out."""
+    keyed = rows.withColumn("doc", document_key(F.col("document")))
+    terms = keyed.dropDuplicates(["doc"]).select(
+        "doc", F.explode(analyze_text(F.col("document"), ngram_max, stop_words)).alias("term"))
+    tf = terms.groupBy("doc", "term").agg(F.count(F.lit(1)).alias("tf"))
+    return _unit_weights(tf, vocabulary), keyed.select("doc", "tmdb_id").distinct()
+
+
 def vectorize(rows: DataFrame, ngram_max: int = 1, min_df: int | float = 1,
               stop_words: Iterable[str] | None = ENGLISH_STOP_WORDS,
               broadcast_vocabulary: bool | None = None,
@@ -102,10 +121,7 @@ def vectorize(rows: DataFrame, ngram_max: int = 1, min_df: int | float = 1,
     if broadcast_vocabulary is None:
         broadcast_vocabulary = vocabulary.count() <= MAX_BROADCAST_TERMS
     vocab_side = F.broadcast(vocabulary) if broadcast_vocabulary else vocabulary
-    raw = tf.join(vocab_side, "term").select("doc", "term", "n_docs",
-                                              (F.col("tf") * F.col("idf")).alias("w"))
-    norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("doc")))
-    weights = raw.select("doc", "term", "n_docs", (F.col("w") / norm).alias("weight"))
+    weights = _unit_weights(tf, vocab_side)
     if materialize_weights:
         # The weights feed both sides of the pair join and the same-document scores.
         weights = materialize(weights)

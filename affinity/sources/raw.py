@@ -40,6 +40,11 @@ SCHEMAS: dict[str, StructType] = {
     "movie_ratings": _schema(("user_id", L), ("movie_id", L), ("rating", D),
                              ("rated_at", TimestampType())),
 }
+# What arrives after the raw tables: ratings of the same form, and titles' texts from now on.
+LATER_SCHEMAS = {
+    "movie_ratings_new": SCHEMAS["movie_ratings"],
+    "movie_text_updates": _schema(("id", L), ("tagline", S), ("overview", S), ("keywords", S)),
+}
 
 # Columns the build needs; the rest of a declared schema is optional.
 REQUIRED: dict[str, tuple[str, ...]] = {
@@ -65,6 +70,12 @@ CSV_FILES = {
 }
 
 
+# Cell texts of the CSV files that stand for a missing value, besides the empty text.
+MISSING_WORDS = (
+    "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
+    "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
+
+
 class MissingColumnError(ValueError):
     """A required input column is absent."""
 
@@ -143,9 +154,13 @@ def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet",
         # the increasing id follows file order within it.
         raw = (spark.read.option("header", True).option("multiLine", True)
                .option("escape", '"').option("mode", "PERMISSIVE").csv(path))
+        missing = ("", *MISSING_WORDS)
+        raw = raw.select(F.col("_metadata.file_path").alias("_file"), *[
+            F.when(~F.col(f"`{c}`").isin(*missing), F.col(f"`{c}`")).alias(c) for c in raw.columns])
         if ordered:
-            raw = raw.select("*", F.col("_metadata.file_path").alias("_file"),
-                             F.monotonically_increasing_id().alias("_row"))
+            raw = raw.withColumn("_row", F.monotonically_increasing_id())
+        else:
+            raw = raw.drop("_file")
     else:
         raise ValueError(f"unsupported format {fmt!r}")
     for old, new in (renames or {}).items():
@@ -188,6 +203,11 @@ def read_sources(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> So
     return Sources(open_table)
 
 
+def read_later(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """One of the tables of later arrivals, with its declared columns and types."""
+    return spark.read.schema(LATER_SCHEMAS[table]).parquet(table_path(data_dir, table))
+
+
 def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A raw Parquet table exactly as stored (no schema applied), for profiling."""
     return spark.read.parquet(table_path(data_dir, table))
