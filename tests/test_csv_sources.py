@@ -8,7 +8,7 @@ import tempfile
 import pandas as pd
 
 from affinity.operators import cleaning as C
-from affinity.sources.raw import read_sources
+from affinity.sources.raw import MISSING_WORDS, read_sources, read_table
 from conftest import data_dir
 
 
@@ -43,7 +43,9 @@ def test_csv_and_parquet_clean_alike(spark):
     assert csv.ratings.where("rated_at IS NOT NULL").count() == \
         pq.ratings.where("rated_at IS NOT NULL").count()
     cols = ["tmdb_id", "title", "genres", "overview"]
-    m_pq = C.clean_movies(pq.catalog, pq.links, stem=False)
+    # In the CSV files these words stand for a missing value, also where they are a title.
+    catalog = pq.catalog.replace(list(MISSING_WORDS), None)
+    m_pq = C.clean_movies(catalog, pq.links, stem=False)
     m_csv = C.clean_movies(csv.catalog, csv.links, stem=False)
     assert _rows(m_pq.select(*cols)) == _rows(m_csv.select(*cols))
     k_pq = C.clean_keywords(pq.keywords, m_pq, stem=False).select("tmdb_id", "keywords")
@@ -53,3 +55,16 @@ def test_csv_and_parquet_clean_alike(spark):
     c_csv = C.clean_credits(csv.credits, m_csv).select("tmdb_id", "actors", "director")
     assert _rows(c_pq) == _rows(c_csv)
     assert _rows(C.clean_ratings(pq.ratings, m_pq)) == _rows(C.clean_ratings(csv.ratings, m_csv))
+
+
+def test_csv_cells_come_back_unchanged(spark):
+    # Invented titles: words for a missing value, edge spaces, quotes, backslashes, line breaks.
+    titles = ["NA", " NA", "na", "null", "", "a,b", '"q" and \\"', "\\N", "one\ntwo\r\nthree", " x "]
+    folder = tempfile.mkdtemp(prefix="affinity-csv-")
+    frame = pd.DataFrame({"id": range(len(titles)), "title": titles})
+    for c in ("imdb_id", "genres", "tagline", "overview", "vote_count", "vote_average"):
+        frame[c] = "1"
+    frame.to_csv(f"{folder}/movies_metadata.csv", index=False, lineterminator="\n")
+    rows = read_table(spark, f"{folder}/movies_metadata.csv", "movie_catalog", "csv") \
+        .orderBy("_row").collect()
+    assert [r.title for r in rows] == [None if t in ("NA", "null", "") else t for t in titles]
