@@ -505,6 +505,12 @@ def metadata_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.metadata_pairs(t.movies, t.keywords, src.credits)
 
 
+def metadata_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 titles most like each title by the all-fields cosine."""
+    t = prepared(spark, data_dir)
+    return M.metadata_neighbors(t.movies, t.keywords, _sources(spark, data_dir).credits)
+
+
 # ---------------------------------------------------------------- model audits and sinks
 
 def item_degree(spark: SparkSession, data_dir: str) -> DataFrame:
