@@ -44,3 +44,12 @@ def test_tasks_return_only_the_best_of_each_title(vectors, monkeypatch):
     monkeypatch.setattr(T, "ROWS", 40)
     monkeypatch.setattr(T, "COLUMNS", 30)
     assert rounded(top_k_neighbors(T.cosine_pairs(vectors, 0.1, 3, LARGE), 3)) == rounded(want)
+
+
+def test_partners_of_any_id(vectors, monkeypatch):
+    monkeypatch.setattr(T, "ROWS", 40)
+    monkeypatch.setattr(T, "COLUMNS", 30)
+    pairs = cosine_similarity_join(vectors, None)
+    both = pairs.union(pairs.select("movie2_id", "movie1_id", "similarity_score"))
+    found = T.all_partners(T.title_vectors(vectors.weights, vectors.members), 4)
+    assert rounded(top_k_neighbors(found, 4)) == rounded(top_k_neighbors(both, 4))
