@@ -93,3 +93,16 @@ def test_backtest_without_users(spark, odd_dir, tables):
     rows = P.backtest(tables[0], ratings, times).collect()
     assert {(r.users, r.hits, r.hit_rate, r.mean_reciprocal_rank) for r in rows} == {(0, 0, None, None)}
     assert len(rows) == 5
+
+
+def test_users_and_titles_in_several_blocks(spark, odd_dir, tables, monkeypatch):
+    from affinity.operators import user_blocks
+    model, edges, users = tables
+    monkeypatch.setattr(user_blocks, "NEIGHBORS", P.neighbor_scores(model.edges).count() // 2)
+    monkeypatch.setattr(user_blocks, "RATINGS", sum(map(len, users.values())) // 2)
+    got = P.recommend_for_users(model, jobs.clean_ratings(spark, odd_dir))
+    # Neighbours and sums meet inside the tasks; no join forms a row for each of them.
+    assert "FlatMapCoGroupsInArrow" in got._jdf.queryExecution().toString()
+    want = plain_recommendations(users, plain_scores(edges, WEIGHTS))
+    assert {(r.user_id, r["rank"], r.tmdb_id) for r in got.collect()} == {
+        (u, n, t) for u, titles in want.items() for n, (t, _) in enumerate(titles, 1)}
