@@ -229,3 +229,12 @@ def test_empty_tables_build_empty_model(spark, mid_dir):
     assert all(e.count() == 0 for e in model.edges.values())
     from affinity.plans.recommend import recommend
     assert recommend(model, 7).count() == 0
+
+
+def test_many_small_rating_files_are_one_batch(spark, odd_dir, tmp_path):
+    t = jobs.prepared(spark, odd_dir)
+    files, out = str(tmp_path / "ratings"), str(tmp_path / "out")
+    spark.read.parquet(f"{odd_dir}/movie_ratings.parquet").repartition(5).write.parquet(files)
+    got = S.run_ratings_ingest(spark, files, t.ids, out, str(tmp_path / "progress"))
+    assert got.count() == t.ratings.count()
+    assert S.versions.committed(spark, out, "updates").count() == 1
