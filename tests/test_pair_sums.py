@@ -55,9 +55,21 @@ def test_many_deliveries_a_restart_and_a_replaced_file(spark, odd_dir, tmp_path)
     assert touched.count() == rated.where(F.col("user_id") == user).count() - 1
 
 
+def test_each_table_is_one_delivery_however_many_files_it_has(spark, odd_dir, tmp_path):
+    t = jobs.prepared(spark, odd_dir)
+    tables = [spark.read.parquet(f"{odd_dir}/{name}.parquet") for name in ("movie_ratings", "movie_ratings_new")]
+    for name, df in zip(("first", "later"), tables):
+        df.repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    out = str(tmp_path / "out")
+    got = pair_sums.run_incremental_edges(spark, f"{tmp_path}/first.parquet,later.parquet", t.ids, t.items,
+                                          out, str(tmp_path / "progress"))
+    assert rows(got) == full_build(spark, odd_dir, tables[0].unionByName(tables[1]))
+    assert pair_sums.versions.committed(spark, out, "updates").count() == 2
+
+
 def test_a_replaced_file_starts_the_stream_anew(spark, odd_dir, tmp_path):
     for name in ("movie_catalog", "movie_links", "movie_ratings"):
-        shutil.copy(f"{odd_dir}/{name}.parquet", tmp_path)
+        shutil.copyfile(f"{odd_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
     assert rows(jobs.stream_ratings_ingest(spark, str(tmp_path))) == rows(jobs.clean_ratings(spark, str(tmp_path)))
     half = spark.read.parquet(f"{odd_dir}/movie_ratings.parquet").where("user_id % 2 = 0").toPandas()
     half.to_parquet(tmp_path / "movie_ratings.parquet", coerce_timestamps="us")
