@@ -60,3 +60,9 @@ def test_python_runs_only_for_stemming(spark, folder):
     plain = _plan(C.clean_movies(src.catalog, src.links, stem=False))
     assert "ArrowEvalPython" in stemmed
     assert "EvalPython" not in plain
+
+
+def test_credit_cells_are_decoded_once(spark, odd_dir):
+    plan = jobs.prepared(spark, odd_dir).credits._jdf.queryExecution().toString()
+    # Director counts and kept rows read the decoded names, not the cells.
+    assert "from_json" not in plan
