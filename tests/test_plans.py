@@ -5,11 +5,13 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
 from affinity import jobs
 from affinity.config import DEFAULT_CONFIG
+from affinity.operators import similarity
 from affinity.operators.similarity import document_pairs, pearson_similarity_join
 from affinity.operators.vectorize import vectorize_signal
 from conftest import data_dir
@@ -45,6 +47,15 @@ def test_pair_joins_have_no_cartesian_product(spark, folder):
         assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
 
+def test_tasks_that_sum_rating_pairs_grow_with_the_pairs(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "PAIRS_PER_TASK", 50)
+    ratings = spark.range(400).selectExpr("id % 20 as user_id", "id div 20 as tmdb_id",
+                                          "double(id * id % 7) as rating")
+    # 20 users with 20 titles each: 20 * 20 * 20 / 2 pairs.
+    plan = _plan(pearson_similarity_join(ratings))
+    assert re.search(r"hashpartitioning\(a#\w+, b#\w+, 80\), REPARTITION_BY_NUM", plan)
+
+
 def test_top_k_uses_group_limit_and_no_python(spark, folder):
     t = jobs.prepared(spark, folder)
     from affinity.plans.build import text_edges
