@@ -53,3 +53,16 @@ def test_partners_of_any_id(vectors, monkeypatch):
     both = pairs.union(pairs.select("movie2_id", "movie1_id", "similarity_score"))
     found = T.all_partners(T.title_vectors(vectors.weights, vectors.members), 4)
     assert rounded(top_k_neighbors(found, 4)) == rounded(top_k_neighbors(both, 4))
+
+
+@pytest.mark.parametrize("per_batch", [7, 10_000])
+def test_no_more_than_the_best_are_returned_however_many_blocks(spark, vectors, monkeypatch, per_batch):
+    monkeypatch.setattr(T, "ROWS", 40)
+    monkeypatch.setattr(T, "COLUMNS", 10)
+    want = top_k_neighbors(cosine_similarity_join(vectors, 0.1), 3)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", per_batch)
+    try:
+        assert rounded(T.cosine_pairs(vectors, 0.1, 3, LARGE)) == rounded(want)
+        assert T.pair_count(vectors, 0.1) == cosine_similarity_join(vectors, 0.1).count()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
