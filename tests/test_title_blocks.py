@@ -8,6 +8,7 @@ import pytest
 
 from affinity.config import DEFAULT_CONFIG
 from affinity.operators import title_blocks as T
+from affinity.operators.approx import top_term_cosine_join
 from affinity.operators.edges import top_k_neighbors
 from affinity.operators.similarity import cosine_similarity_join
 from affinity.operators.vectorize import vectorize
@@ -66,3 +67,13 @@ def test_no_more_than_the_best_are_returned_however_many_blocks(spark, vectors,
         assert T.pair_count(vectors, 0.1) == cosine_similarity_join(vectors, 0.1).count()
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_pairs_that_share_a_top_term_are_found_in_blocks(vectors, monkeypatch):
+    monkeypatch.setattr(T, "ALL_ROWS", 40)
+    monkeypatch.setattr(T, "ALL_COLUMNS", 30)
+    want = rounded(top_term_cosine_join(vectors, 0.1, 1))
+    assert 0 < len(want) < cosine_similarity_join(vectors, 0.1).count()
+    found = top_term_cosine_join(vectors, 0.1, 1, LARGE)
+    assert rounded(found) == want
+    assert "Join" not in found._jdf.queryExecution().toString()
