@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from affinity.llm.words import parts, runs
+from affinity.llm.words import parts, runs, slices
 
 DIMENSIONS = 1024
 UNKNOWN = "und"
@@ -25,7 +25,7 @@ UNKNOWN = "und"
 LEAST_COSINE = 0.1
 JUDGED_LETTERS = 100
 _SYMBOLS = 1024
-_BLOCK_TEXTS = 256
+_BLOCK_TEXTS = 64
 _BLOCK_TRIGRAMS = 1024
 _is_letter = np.array([chr(c).isalpha() for c in range(0x110000)])
 _letters = np.random.default_rng(20240607).choice(
@@ -73,21 +73,21 @@ def learn_languages(labelled: DataFrame) -> dict[str, np.ndarray]:
     Rows with a null text or language teach nothing.  What reaches the driver is
     one vector per language, however many texts there are.
     """
-    def bundle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
-        for batch in batches:
-            for start in range(0, len(batch), 1024):
-                rows = batch[start:start + 1024]
-                vectors = text_vectors(list(rows["text"]))
-                for lang, at in rows.groupby("lang").indices.items():
-                    sums[lang] = sums.get(lang, 0) + vectors[at].sum(axis=0)
+        for rows in slices(batches):
+            vectors = text_vectors(rows["text"].to_pylist())
+            langs = np.array(rows["lang"].to_pylist(), object)
+            for lang in set(langs):
+                sums[lang] = sums.get(lang, 0) + vectors[langs == lang].sum(axis=0)
         for lang, vector in sums.items():
-            yield pd.DataFrame({"lang": lang, "place": range(DIMENSIONS),
-                                "total": np.rint(vector).astype(np.int64)})
+            yield pa.record_batch({"lang": [lang] * DIMENSIONS,
+                                   "place": np.arange(DIMENSIONS, dtype=np.int32),
+                                   "total": np.rint(vector).astype(np.int64)})
 
     rows = (labelled.select("text", F.col("lang").cast("string").alias("lang"))
             .where("text is not null and lang is not null")
-            .mapInPandas(bundle, "lang string, place int, total long")
+            .mapInArrow(bundle, "lang string, place int, total long")
             .groupBy("lang", "place").agg(F.sum("total").alias("total")).toPandas())
     profiles = {}
     for lang, group in rows.groupby("lang"):
@@ -144,7 +144,7 @@ def drop_unknown_languages(docs: DataFrame, profiles: dict[str, np.ndarray]) ->
     at = docs.columns.index("text")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             texts = batch.column(at).to_pylist()
             _, scores = best_languages(texts, profiles)
             yield batch.filter(pa.array(list(map(stays, texts, scores)), pa.bool_()))

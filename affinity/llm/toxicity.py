@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from affinity.llm.words import runs
+from affinity.llm.words import runs, slices
 
 #: Labelled rows of each class that the models are fitted on, and rows that set the threshold.
 MAX_PER_CLASS = 20_000
@@ -182,17 +182,17 @@ def _letter_counts(docs: DataFrame, classes: Sequence[str], letters: int) -> Dat
 
     A word counts once for each text that has it.
     """
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[Counter[str]] = [Counter() for _ in classes]
 
-        def frame() -> pd.DataFrame:
+        def frame() -> pa.RecordBatch:
             words = list(set().union(*held))
             owner, codes = letter_codes(words)
             weights = (np.array([c[w] for w in words], float)[owner] for c in held)
-            return pd.DataFrame(dict(zip(["code", *classes], _sums(_last(codes, letters), *weights))))
+            return pa.record_batch(dict(zip(["code", *classes], _sums(_last(codes, letters), *weights))))
 
-        for batch in batches:
-            for text, group in zip(batch["text"], batch["group"]):
+        for batch in slices(batches):
+            for text, group in zip(batch["text"].to_pylist(), batch["group"].to_pylist()):
                 held[group].update(set(_WORD.findall(text.lower())))
                 if sum(map(len, held)) > _COUNTED_WORDS:
                     yield frame()
@@ -202,7 +202,7 @@ def _letter_counts(docs: DataFrame, classes: Sequence[str], letters: int) -> Dat
             yield frame()
 
     fields = ", ".join(f"{c} double" for c in classes)
-    return docs.where("text is not null").select("text", "group").mapInPandas(
+    return docs.where("text is not null").select("text", "group").mapInArrow(
         count, f"code long, {fields}").groupBy("code").agg(*(F.sum(c).alias(c) for c in classes))
 
 
@@ -302,7 +302,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory: dict[str, float] = {}
-        for batch in batches:
+        for batch in slices(batches):
             texts = batch.column(at).to_pylist()
             ratio = text_ratios(texts, shared.value, memory)
             empty = np.array([not t for t in texts], bool)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 
 BLOCK_CHARS = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
@@ -37,6 +38,13 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 1024) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of so many rows, so that few texts are unpacked at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def runs(texts: Sequence[str | None]) -> Iterator[tuple[int, list[str]]]:
     """(first text, texts) in runs of up to BLOCK_CHARS; a longer text comes alone."""
     first, held, size = 0, [], 0

@@ -9,9 +9,11 @@ import math
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from affinity.llm import language_id, toxicity
+from affinity.llm.words import slices
 
 SYLLABLES = "ka lo mi ra tes ond vu".split()
 
@@ -89,3 +91,10 @@ def test_short_texts_stay_in_the_language_stage(spark):
                                 docs.schema)
     kept = language_id.drop_unknown_languages(docs.union(odd), language_id.learn_languages(docs))
     assert kept.where("text in ('Qwq.')").count() == 1 and kept.count() == 41
+
+
+def test_texts_are_unpacked_a_few_at_a_time():
+    batches = [pa.record_batch({"text": [str(i) for i in range(n)]}) for n in (2500, 0, 3)]
+    parts = list(slices(iter(batches)))
+    assert max(map(len, parts)) == 1024
+    assert [t for p in parts for t in p["text"].to_pylist()] == [str(i) for n in (2500, 3) for i in range(n)]
