@@ -17,12 +17,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from affinity.llm.components import connected_components
 from affinity.llm.grouped import frames, overlaps, spanning_pairs, whole_groups
-from affinity.llm.words import mix, shingles
+from affinity.llm.words import mix, shingles, slices
 from affinity.session import materialize
 
 SHINGLE_WORDS = 5
@@ -32,6 +33,8 @@ BANDS, ROWS = 25, 5
 TOLERANCE = 0.001
 _VALUES = BANDS * ROWS
 _STEP = 25
+#: Texts that are unpacked at a time, which bounds a task's memory.
+_TEXTS = 256
 _CANDIDATE_BLOCK = 2048
 _VERIFY_BLOCK = 256
 _LOW_BITS = np.uint64(0xFFFF)
@@ -87,22 +90,26 @@ def _fingerprints(docs: DataFrame) -> DataFrame:
 
     ``entry`` is a hash of the whole shingle set, equal for texts with equal sets.
     """
-    def fingerprint(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for first, found, sizes in shingles(list(batch["text"]), SHINGLE_WORDS):
-                out = batch[["doc_id", "text_key"]][first:first + len(sizes)].reset_index(drop=True)
+    def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, _TEXTS):
+            for first, found, sizes in shingles(batch["text"].to_pylist(), SHINGLE_WORDS):
+                own = batch.slice(first, len(sizes))
                 rows = np.flatnonzero(sizes)
                 starts = (np.cumsum(sizes) - sizes)[rows]
                 values = np.empty((len(rows), _VALUES), np.uint16)
                 for i, factor in enumerate(_FACTORS if len(rows) else ()):
                     values[:, i] = mix(np.minimum.reduceat(found * factor, starts)) & _LOW_BITS
                 sums = np.add.reduceat(mix(found + np.uint64(1)), starts) if len(rows) else found
-                entry = mix(sums + sizes[rows].astype(np.uint64)).view(np.int64)
-                out["entry"] = pd.Series(entry, index=rows, dtype="Int64")
-                out["minhash"] = pd.Series([v.tobytes() for v in values], index=rows, dtype=object)
-                yield out
-
-    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInPandas(
+                entry = np.zeros(len(sizes), np.int64)
+                entry[rows] = mix(sums + sizes[rows].astype(np.uint64)).view(np.int64)
+                minhash: list[bytes | None] = [None] * len(sizes)
+                for row, v in zip(rows.tolist(), values):
+                    minhash[row] = v.tobytes()
+                yield pa.record_batch({"doc_id": own["doc_id"], "text_key": own["text_key"],
+                                       "entry": pa.array(entry, mask=sizes == 0),
+                                       "minhash": pa.array(minhash, pa.binary())})
+
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(
         fingerprint, "doc_id long, text_key long, entry long, minhash binary")
 
 

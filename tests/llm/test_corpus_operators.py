@@ -121,6 +121,20 @@ def test_jaccard_join_equals_all_pairs(spark, odd):
     assert kept.columns == odd.columns and kept.count() == len(ODD) - 1
 
 
+def test_few_texts_are_unpacked_at_a_time_to_find_near_duplicates(spark, monkeypatch):
+    whole = jaccard_join.shingles
+
+    def few(texts, width):
+        assert len(texts) <= 256
+        return whole(texts, width)
+
+    monkeypatch.setattr(jaccard_join, "shingles", few)
+    docs = spark.range(0, 3000, 1, 1).selectExpr("id as doc_id", "repeat('word ', id % 7) as text")
+    prints = jaccard_join._fingerprints(docs)
+    assert prints.count() == 3000
+    assert prints.where("entry is null and minhash is null").count() == 429
+
+
 def test_line_rules_equal_a_plain_count(spark, odd):
     for r in line_frequency.apply_line_rules(odd.where("doc_id is not null")).collect():
         t = dict(ODD)[r.doc_id] or ""
